@@ -38,8 +38,15 @@ def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def distinct_messages(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop redelivered copies across micro-batches with bounded state."""
-    return messages.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["message_id"])
+    """Drop redelivered copies across micro-batches with bounded state.
+
+    The watermark runs on arrival time as a zoned timestamp (event time must
+    be one); zone-free arrival times are read in the session zone.
+    """
+    timed = messages.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    return (timed.withWatermark("_arrival", delay)
+                 .dropDuplicatesWithinWatermark(["message_id"])
+                 .drop("_arrival"))
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
@@ -80,14 +87,15 @@ def write_batches(stream: DataFrame, process: Callable[[DataFrame], DataFrame],
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """The rows a ``write_batches`` sink holds, without the batch column."""
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(sink).select(*[f.split()[0] for f in schema.split(",")])
 
 
 def score_messages(model, threshold: float = 0.5) -> Callable[[DataFrame], DataFrame]:
     """A batch function scoring messages with a fitted text model."""
     def process(batch: DataFrame) -> DataFrame:
         prepared = batch.withColumn("_title", F.lit(""))
-        scored = model.transform(prepared, threshold=threshold, title="_title", body="text")
+        scored = model.transform(prepared, threshold=threshold, title="_title", body="text",
+                                 key="message_id")
         return scored.select("message_id", "session_id", "probability",
                              F.when(F.col("prediction") == 1, F.lit("positive"))
                               .otherwise(F.lit("negative")).alias("sentiment"))
