@@ -110,3 +110,14 @@ def training_best_loss(spark: SparkSession, root: str, every: int = 100) -> Data
     """Best loss so far of each run at every 100th step."""
     return training.best_loss_so_far(read_table(spark, root, "training_log"), every)
 
+
+
+def scorer_vote_evaluation(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """How well a pretrained scorer classifies long reviews: every review is
+    verbalized, cut into 450-character chunks, each chunk scored, the chunk
+    labels voted per review and compared with the true label.  Returns the
+    confusion matrix (long form) with the overall accuracy on every row."""
+    scored = score_chunks_pretrained(spark, root, scorer)
+    votes = evaluate.vote(scored, "review_id", evaluate.positive_flag("label"), "score")
+    aligned = evaluate.align_predictions(votes.select("review_id", "prediction"), reviews(spark, root))
+    return evaluate.confusion_with_accuracy(aligned)

@@ -57,8 +57,8 @@ def unpack_archives(spark: SparkSession, path: str, member_glob: str = "*",
 
 
 def split_records(members: DataFrame) -> DataFrame:
-    """Members of a review tree split into raw records ``file_path, record``."""
-    pieces = F.split(F.col("content"), "(?<=</review>)")
+    """Members of a review tree split into raw records ``file_path, record``:
+    each record runs from its ``<review>`` to the next one (or the end)."""
+    pieces = F.split(F.col("content"), "(?=<review>)")
     return (members.select(F.col("path").alias("file_path"), F.explode(pieces).alias("record"))
-                   .withColumn("record", F.regexp_extract("record", r"(?s)<review>.*", 0))
-                   .filter(F.col("record") != ""))
+                   .filter(F.col("record").startswith("<review>")))
