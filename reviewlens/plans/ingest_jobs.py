@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.session import read_table, stable_key, storage_path
+from reviewlens.session import read_table, stable_key, storage_path, zoned_timestamps
 from reviewlens.sources import csv, review_tree, store
 
 
@@ -65,7 +65,7 @@ def review_csv_roundtrip(spark: SparkSession, root: str, location: str | None =
     src = read_table(spark, root, "product_reviews")
     location = location or storage_path(spark, "review_csv", unique=True)
     csv.write_reviews_csv(src, location)
-    return csv.read_reviews_csv(spark, location, src.schema)
+    return zoned_timestamps(csv.read_reviews_csv(spark, location, src.schema))
 
 
 def review_csv_blank_convention(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
@@ -73,4 +73,4 @@ def review_csv_blank_convention(spark: SparkSession, root: str, location: str |
     src = read_table(spark, root, "product_reviews")
     location = location or storage_path(spark, "review_csv", unique=True)
     csv.write_reviews_csv(src, location)
-    return csv.read_reviews_csv(spark, location, src.schema, keep_empty=True)
+    return zoned_timestamps(csv.read_reviews_csv(spark, location, src.schema, keep_empty=True))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.models.scorers import LexiconScorer
 from reviewlens.plans.model_jobs import sequence_model
-from reviewlens.session import storage_path
+from reviewlens.session import storage_path, zoned_timestamps
 from reviewlens.streaming import chat
 
 
@@ -33,7 +33,7 @@ def chat_stream_clean(spark: SparkSession, root: str, source: str | None = None,
     sink, checkpoint = _places(spark, "chat_clean", sink, checkpoint)
     stream = chat.distinct_messages(chat.read_messages(spark, _source(root, source)))
     chat.write_files(chat.clean_messages(stream), sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    return zoned_timestamps(spark.read.parquet(sink))
 
 
 def chat_stream_chunks(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,

@@ -9,6 +9,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampNTZType
 
 
 def build_session(master: str | None = None, app_name: str = "reviewlens",
@@ -68,6 +69,13 @@ def storage_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
+def zoned_timestamps(df: DataFrame) -> DataFrame:
+    """Zone-free timestamp columns as session-zone timestamps, wall clock kept
+    (the session zone is UTC in ``build_session``)."""
+    return df.select(*[df[f.name].cast("timestamp").alias(f.name) if isinstance(f.dataType, TimestampNTZType)
+                       else df[f.name] for f in df.schema.fields])
+
+
 def stable_key(*parts: str) -> str:
     """A short digest naming a cache entry after the inputs it was built from."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
