@@ -68,7 +68,7 @@ def train_merged_embedding_classifier(spark: SparkSession, root: str, encoder=No
     return predict(rows.filter(~F.col("is_train")), model).select(*OUTPUT)
 
 
-def train_tfidf_classifier(spark: SparkSession, root: str, seed: int = SEED, max_iter: int = 50) -> DataFrame:
+def train_tfidf_classifier(spark: SparkSession, root: str, seed: int = SEED, max_iter: int = 20) -> DataFrame:
     """Net with 32 hidden units on TF-IDF of 'title body'; predicts 20% held
     out, with each row's clipped cross-entropy."""
     r = reviews(spark, root).select("review_id", "title", "review_text",
