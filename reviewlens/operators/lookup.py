@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
@@ -32,7 +33,10 @@ def lookup_words(df: DataFrame, tokens: str, table: DataFrame, key: str, value:
     lookup = table.select(F.col(key).alias("_tok"), F.col(value).alias("_val"))
     if rows <= max_broadcast_rows:
         lookup = F.broadcast(lookup)
-    base = df.repartition(row_key)
+    # Both uses of the partitioned rows must be the same plan so that Spark
+    # shuffles them once; the key filter makes the join's inferred filter a
+    # no-op.  Rows without a key are looked up by nobody and keep a null.
+    base = df.filter(F.col(row_key).isNotNull()).repartition(row_key)
     exploded = base.select(row_key, F.posexplode(tokens).alias("_pos", "_tok"))
     joined = exploded.join(lookup, "_tok", "left")
     val = F.coalesce(F.col("_val").cast("string"), F.col("_tok")) if keep_unknown else F.col("_val")
@@ -40,8 +44,9 @@ def lookup_words(df: DataFrame, tokens: str, table: DataFrame, key: str, value:
                       .groupBy(row_key)
                       .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), val.alias("v")))).alias("_s"))
                       .select(row_key, F.transform("_s", lambda s: s["v"]).alias("_looked")))
-    result = base.join(gathered, row_key, "left")
     value_type = table.schema[value].dataType if not keep_unknown else df.schema[tokens].dataType.elementType
     empty = F.filter(F.array(F.lit(None).cast(value_type)), lambda v: v.isNotNull())
     looked = F.when(F.col(tokens).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_looked"), empty))
-    return result.withColumn(out, looked).drop("_looked")
+    result = base.join(gathered, row_key, "left").withColumn(out, looked).drop("_looked")
+    keyless = df.filter(F.col(row_key).isNull()).withColumn(out, F.lit(None).cast(ArrayType(value_type)))
+    return result.unionByName(keyless)

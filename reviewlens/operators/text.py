@@ -111,15 +111,18 @@ def lemmatize_sentences(df: DataFrame, text: str, lexicon: DataFrame, out: str =
     """
     src = F.col(text)
     pieces = F.split(src, r"\.", -1)
-    flat = (df.withColumn("_np", F.size(pieces))
-              .withColumn("_ptok", F.flatten(F.transform(
-                  pieces, lambda p, i: F.transform(sentence_tokens(p),
-                                                   lambda t: F.struct(i.alias("i"), t.alias("t")))))))
-    flat = flat.withColumn("_words", F.transform("_ptok", lambda s: s["t"]))
+    tagged = F.flatten(F.transform(pieces, lambda p, i: F.transform(
+        sentence_tokens(p), lambda t: F.struct(i.alias("i"), t.alias("t")))))
+    # Only token words, their piece numbers and two flags travel through the
+    # lookup; the text itself is not needed again.
+    flat = (df.withColumn("_tagged", tagged)
+              .withColumn("_np", F.size(pieces))
+              .withColumn("_null", src.isNull())
+              .withColumn("_words", F.transform("_tagged", lambda s: s["t"]))
+              .withColumn("_pi", F.transform("_tagged", lambda s: s["i"]))
+              .drop("_tagged"))
     looked = lookup_words(flat, "_words", lexicon, "word", "lemma", out="_lem",
                           keep_unknown=True, row_key=row_key, max_broadcast_rows=max_broadcast_rows)
-    piece = F.transform("_ptok", lambda s: s["i"])
-    looked = looked.withColumn("_pi", piece)
     n = F.size("_pi")
 
     def dots(k: Column) -> Column:
@@ -135,5 +138,7 @@ def lemmatize_sentences(df: DataFrame, text: str, lexicon: DataFrame, out: str =
     rebuilt = F.when(n == 0, dots(F.col("_np") - 1)).otherwise(
         F.concat(dots(F.get(F.col("_pi"), 0)), body,
                  dots(F.col("_np") - 1 - F.get(F.col("_pi"), n - 1))))
-    result = F.when(src.isNull() | (src == ""), src).otherwise(rebuilt)
-    return looked.withColumn(out, result).drop("_np", "_ptok", "_words", "_lem", "_pi")
+    # A null text splits into a null array; an empty one into [''] (one piece).
+    result = (F.when(F.col("_null"), F.lit(None).cast("string"))
+               .when((F.col("_np") == 1) & (n == 0), F.lit("")).otherwise(rebuilt))
+    return looked.withColumn(out, result).drop("_np", "_null", "_words", "_lem", "_pi")

@@ -4,6 +4,7 @@ and training logs."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.functions import polarity
 from reviewlens.models.language import LexiconChatClient, llm_label
@@ -116,8 +117,16 @@ def scorer_vote_evaluation(spark: SparkSession, root: str, scorer=None) -> DataF
     """How well a pretrained scorer classifies long reviews: every review is
     verbalized, cut into 450-character chunks, each chunk scored, the chunk
     labels voted per review and compared with the true label.  Returns the
-    confusion matrix (long form) with the overall accuracy on every row."""
-    scored = score_chunks_pretrained(spark, root, scorer)
-    votes = evaluate.vote(scored, "review_id", evaluate.positive_flag("label"), "score")
-    aligned = evaluate.align_predictions(votes.select("review_id", "prediction"), reviews(spark, root))
-    return evaluate.confusion_with_accuracy(aligned)
+    confusion matrix (long form) with the overall accuracy on every row.
+
+    The true label travels with the chunks of its review, so the vote and the
+    label come from one pass over the review table with no join.
+    """
+    r = reviews(spark, root)
+    v = text.verbalize(r).select("review_id", "header", "body", polarity("sentiment").alias("_truth"))
+    chunks = text.chunk_text(v, "body", 450, header="header", keys=("review_id", "_truth"))
+    scored = score_text(chunks, "chunk", scorer or LexiconScorer())
+    votes = scored.groupBy("review_id").agg(
+        F.first("_truth").alias("label"),
+        F.bround(F.avg(evaluate.positive_flag("label").cast("double")), 0).cast("int").alias("prediction"))
+    return evaluate.confusion_with_accuracy(votes)
