@@ -47,11 +47,11 @@ class LexiconScorer:
         self.negative = list(negative)
 
     def score(self, df: DataFrame, col: str, label: str = "label", score: str = "score") -> DataFrame:
-        words = F.regexp_extract_all(F.lower(F.coalesce(F.col(col), F.lit(""))), F.lit(r"[a-z]+"), 0)
-        pos = F.array(*[F.lit(w) for w in self.positive])
-        neg = F.array(*[F.lit(w) for w in self.negative])
-        p = F.size(F.filter(words, lambda w: F.array_contains(pos, w)))
-        n = F.size(F.filter(words, lambda w: F.array_contains(neg, w)))
+        # One regex pass per list counts the words that stand alone as runs
+        # of letters, the same as tokenizing and matching every token.
+        text = F.lower(F.coalesce(F.col(col), F.lit("")))
+        p = F.regexp_count(text, F.lit(_word_pattern(self.positive)))
+        n = F.regexp_count(text, F.lit(_word_pattern(self.negative)))
         df = df.withColumn("_p", p).withColumn("_n", n)
         return (df.withColumn(label, F.when(F.col("_p") > F.col("_n"), F.lit("POSITIVE"))
                               .otherwise(F.lit("NEGATIVE")))
@@ -59,6 +59,11 @@ class LexiconScorer:
                   .drop("_p", "_n"))
 
 
+def _word_pattern(words) -> str:
+    alternatives = "|".join(sorted({w for w in words if w.isalpha() and w.islower()}, key=len, reverse=True))
+    return f"(?<![a-z])(?:{alternatives})(?![a-z])"
+
+
 class BatchScorer:
     """Scores texts with a model loaded once per Python worker.
 
