@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reviewlens.models.scorers import NEGATIVE_WORDS, POSITIVE_WORDS
 from reviewlens.operators.replies import reply_label
 from reviewlens.session import ship_package
+from reviewlens.sources.store import append_results, stored_or_empty
 
 
 def llm_label(prompts: DataFrame, make_client: Callable[[], Callable[[list[dict]], str]],
@@ -80,3 +81,29 @@ class LexiconChatClient:
         n = sum(w in self.negative for w in words)
         confidence = (max(p, n) + 1) / (p + n + 2)
         return f"{'positive' if p > n else 'negative'}, {confidence:.2f}"
+
+
+def score_incrementally(prompts: DataFrame, store_path: str,
+                        make_client: Callable[[], Callable[[list[dict]], str]],
+                        keys: tuple[str, ...] = ("review_id", "chunk_idx")) -> DataFrame:
+    """Send only the prompts that have no stored answer yet, append the new
+    replies to the reply table at ``store_path`` and return the whole table.
+
+    A prompt counts as answered when a stored row with its keys has a reply;
+    failed calls are stored too (with their error) and are sent again on the
+    next run.  The new replies are written before they are read back, so a
+    retried task can never make the table disagree with what was sent.
+    """
+    spark = prompts.sparkSession
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in prompts.schema.fields
+                       if f.name in keys) + ", attempt int, requested_at timestamp, reply string, error string"
+    stored = stored_or_empty(spark, store_path, schema)
+    answered = stored.filter(F.col("reply").isNotNull()).select(*keys).distinct()
+    tried = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tries"))
+    pending = prompts.join(answered, list(keys), "left_anti")
+    replies = llm_label(pending, make_client, keys=keys)
+    fresh = (replies.join(tried, list(keys), "left")
+                    .select(*keys, (F.coalesce("_tries", F.lit(0)) + 1).cast("int").alias("attempt"),
+                            F.current_timestamp().alias("requested_at"), "reply", "error"))
+    append_results(fresh, store_path)
+    return spark.read.schema(schema).parquet(store_path)

@@ -21,7 +21,8 @@ from reviewlens.operators import prepare, text, vectors
 from reviewlens.operators.evaluate import row_log_loss
 from reviewlens.operators.sampling import train_test_split
 from reviewlens.plans.text_jobs import lexicon, reviews
-from reviewlens.session import path_exists, read_table, stable_key, storage_path
+from reviewlens.session import read_table, stable_key, storage_path
+from reviewlens.sources import store
 
 SEED = 42
 OUTPUT = ("review_id", "label", "probability", "prediction")
@@ -104,15 +105,17 @@ def train_vector_classifier(spark: SparkSession, root: str, seed: int = SEED) ->
 
 def sequence_model(spark: SparkSession, root: str, location: str | None = None) -> SequenceSentimentModel:
     """The word-order model fitted on every review, saved once and loaded by
-    later jobs; the folder is complete once its marker file exists."""
+    later jobs.  Each fit goes to a new version folder that counts once its
+    marker file exists; the first complete version is loaded."""
     location = location or storage_path(spark, "models", "sequence_all", stable_key(root))
-    marker = f"{location}/complete"
-    if not path_exists(spark, marker):
+    version = store.complete_version(spark, location)
+    if version is None:
+        version = store.new_version(location)
         r = reviews(spark, root).select("review_id", "title", "review_text",
                                         polarity("sentiment").alias("label"))
-        SequenceSentimentModel.fit(r, lexicon(spark, root)).save(location)
-        spark.createDataFrame([("ok",)], "v string").write.mode("overwrite").text(marker)
-    return SequenceSentimentModel.load(spark, location)
+        SequenceSentimentModel.fit(r, lexicon(spark, root)).save(version)
+        store.mark_complete(spark, version)
+    return SequenceSentimentModel.load(spark, version)
 
 
 def model_save_load(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

@@ -2,10 +2,12 @@
 
 A stored table counts as complete only when the committer's ``_SUCCESS``
 marker is present, so an interrupted write is rebuilt, never trusted.
+Nothing here deletes or overwrites: each build writes a new version folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +21,47 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{MARKER}")
 
 
+def complete_version(spark: SparkSession, path: str) -> str | None:
+    """The first complete version folder under ``path`` (name order), if any.
+
+    Stored results live in write-once version folders, so an interrupted
+    write is never read and never has to be removed.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = sorted(str(st.getPath().toString()) for st in fs.listStatus(root) if st.isDirectory())
+    for version in versions:
+        if is_complete(spark, version):
+            return version
+    return None
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Create the completion marker of a folder written by several steps."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{MARKER}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
+
+def new_version(path: str) -> str:
+    return f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Load the complete table at ``path``; otherwise build, store and load it.
+    """Load the complete table stored under ``path``; otherwise build it, store
+    it in a new version folder and load that.
 
     The result is always read back from storage, so every run returns the
     same rows and later steps start from a short lineage.
     """
-    if not is_complete(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    version = complete_version(spark, path)
+    if version is None:
+        version = new_version(path)
+        build().write.mode("errorifexists").parquet(version)
+    return spark.read.parquet(version)
 
 
 def append_results(df: DataFrame, path: str) -> None:
@@ -37,6 +71,6 @@ def append_results(df: DataFrame, path: str) -> None:
 
 def stored_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table at ``path``, or an empty one with ``schema``."""
-    if path_exists(spark, path):
+    if path_exists(spark, path) and path_exists(spark, f"{path.rstrip('/')}/{MARKER}"):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

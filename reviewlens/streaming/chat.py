@@ -8,8 +8,8 @@ arrival time no genuine message is ever behind the watermark.  Messages that
 were sent long before they arrived are processed like any other.
 
 Sinks are exactly-once: the Parquet file sink commits through its own log,
-and ``foreachBatch`` sinks overwrite one folder per batch id, so a batch
-replayed after a restart replaces its earlier output.
+and ``foreachBatch`` sinks write one folder per batch id once, so a batch
+replayed after a restart does not add rows again.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions import clean_letters, clean_sentence, space_tokens
 from reviewlens.operators.evaluate import positive_flag, vote
 from reviewlens.operators.text import chunk_text
+from reviewlens.session import path_exists
 
 MESSAGE_SCHEMA = ("message_id bigint, session_id bigint, sent_at timestamp_ntz, "
                   "received_at timestamp_ntz, text string")
@@ -74,11 +75,14 @@ def write_batches(stream: DataFrame, process: Callable[[DataFrame], DataFrame],
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Apply a batch function to each micro-batch and store its result.
 
-    Each batch overwrites ``sink/batch=<id>``, so replaying a batch after a
-    failure cannot duplicate rows.
+    Each batch goes to ``sink/batch=<id>``; a batch replayed after a restart
+    finds its folder committed (``_SUCCESS``) and is not written again, so
+    rows are never duplicated and nothing is deleted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        target = f"{sink}/batch={batch_id}"
+        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+            process(batch).write.mode("append").parquet(target)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

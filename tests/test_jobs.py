@@ -182,4 +182,4 @@ def test_materialize_reads_stored_table_without_rebuilding(spark, sf001):
     first = store.materialize(spark, location, build).count()
     second = store.materialize(spark, location, build).count()
     assert first == second and built == [1]
-    assert store.is_complete(spark, location)
+    assert store.complete_version(spark, location) is not None
