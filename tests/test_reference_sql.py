@@ -1,8 +1,11 @@
 """Every job that has reference SQL returns the same rows as DuckDB running
-that SQL over the same tables (sf0.01)."""
+that SQL over the same tables (sf0.01, and the small tables with nulls,
+repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from reviewlens.plans import feature_jobs, ingest_jobs, prepare_jobs, scoring_jobs, text_jobs
@@ -19,7 +22,9 @@ def job(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, name):
-    expected = duckdb_result(oracle_queries()[name], sf001)
-    assert_same(job(name)(spark, sf001), expected)
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
+    expected = duckdb_result(oracle_queries()[name], root)
+    assert_same(job(name)(spark, root), expected)
