@@ -8,11 +8,11 @@ import os
 
 import pytest
 
-from reviewlens.plans import feature_jobs, ingest_jobs, prepare_jobs, scoring_jobs, text_jobs
+from reviewlens.plans import feature_jobs, ingest_jobs, prepare_jobs, scoring_jobs, stream_jobs, text_jobs
 from reviewlens.plans.sql import oracle_queries
 from tests.compare import assert_same, duckdb_result
 
-MODULES = (text_jobs, prepare_jobs, feature_jobs, scoring_jobs, ingest_jobs)
+MODULES = (text_jobs, prepare_jobs, feature_jobs, scoring_jobs, ingest_jobs, stream_jobs)
 
 
 def job(name):
