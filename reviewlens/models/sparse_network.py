@@ -1,0 +1,291 @@
+"""A one-hidden-layer network for sparse, very wide inputs such as TF-IDF.
+
+MLlib's perceptron stacks its input rows into dense blocks, so every pass
+over the data costs rows x vocabulary x hidden units; with the vocabulary of
+a large review corpus (millions of terms) that is out of reach.  This network
+has the same shape (sigmoid hidden layer, two-way softmax output, mean
+cross-entropy) but its forward and backward passes touch only the non-zero
+inputs, so a pass costs non-zeros x hidden units.
+
+Training is full-batch L-BFGS, as MLlib trains its perceptron: each loss
+evaluation broadcasts the weights once, every partition computes its loss
+and gradient with NumPy over bounded blocks of rows, and ``treeReduce`` sums
+the partial results, so the driver holds only the weights, one gradient and
+the optimizer's few correction pairs.  The cached training rows are rebuilt
+from their lineage if an executor is lost, and every evaluation is a
+separate job, so a lost task is simply retried.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from reviewlens.session import ship_package
+
+# Rows of one block are processed together; a block closes at whichever
+# limit comes first, which bounds task memory to about
+# MAX_BLOCK_NONZEROS x hidden doubles however long single reviews are.
+MAX_BLOCK_ROWS = 4096
+MAX_BLOCK_NONZEROS = 250_000
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+class _Shape:
+    """Sizes of the parameter blocks inside one flat weight vector."""
+
+    def __init__(self, inputs: int, hidden: int):
+        self.inputs, self.hidden = inputs, hidden
+        self.sizes = (inputs * hidden, hidden, hidden * 2, 2)
+
+    @property
+    def total(self) -> int:
+        return sum(self.sizes)
+
+    def split(self, w: np.ndarray):
+        a, b, c, _ = np.cumsum(self.sizes)
+        return (w[:a].reshape(self.inputs, self.hidden), w[a:b],
+                w[b:c].reshape(self.hidden, 2), w[c:])
+
+
+def _sparse_rows(vector) -> tuple[np.ndarray, np.ndarray]:
+    """Indices and values of an MLlib vector (sparse or dense)."""
+    if hasattr(vector, "indices"):
+        return np.asarray(vector.indices, dtype=np.int64), np.asarray(vector.values, dtype=np.float64)
+    dense = vector.toArray()
+    idx = np.flatnonzero(dense)
+    return idx.astype(np.int64), dense[idx]
+
+
+def _blocks(rows):
+    """Group ``(indices, values, ...)`` tuples into bounded blocks."""
+    block, nnz = [], 0
+    for row in rows:
+        block.append(row)
+        nnz += len(row[0])
+        if len(block) >= MAX_BLOCK_ROWS or nnz >= MAX_BLOCK_NONZEROS:
+            yield block
+            block, nnz = [], 0
+    if block:
+        yield block
+
+
+def _pack(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row lengths, concatenated indices and values of a block of rows."""
+    lengths = np.fromiter((len(r[0]) for r in block), dtype=np.int64, count=len(block))
+    if lengths.sum() == 0:
+        return lengths, np.zeros(0, np.int64), np.zeros(0)
+    return lengths, np.concatenate([r[0] for r in block]), np.concatenate([r[1] for r in block])
+
+
+def _hidden(lengths: np.ndarray, idx: np.ndarray, val: np.ndarray, w1: np.ndarray,
+            b1: np.ndarray) -> np.ndarray:
+    """Hidden activations of a packed block."""
+    z1 = np.zeros((len(lengths), w1.shape[1]))
+    filled = lengths > 0
+    if filled.any():
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        z1[filled] = np.add.reduceat(val[:, None] * w1[idx], starts, axis=0)
+    return _sigmoid(z1 + b1)
+
+
+def _softmax_positive(h: np.ndarray, w2: np.ndarray, b2: np.ndarray) -> np.ndarray:
+    """Probabilities of both classes for hidden activations ``h``."""
+    z2 = h @ w2 + b2
+    z2 -= z2.max(axis=1, keepdims=True)
+    e = np.exp(z2)
+    return e / e.sum(axis=1, keepdims=True)
+
+
+def _packed_blocks(rows):
+    """Training rows ``(indices, values, label)`` as packed NumPy blocks, the
+    form in which they are cached (a few large arrays per block).
+
+    The block also carries its non-zeros sorted by input index, with the
+    distinct indices and where each one's run starts, so the first-layer
+    gradient of every pass is one gather and one segmented sum.
+    """
+    for block in _blocks(rows):
+        lengths, idx, val = _pack(block)
+        y = np.fromiter((r[2] for r in block), dtype=np.int64, count=len(block))
+        order = np.argsort(idx, kind="stable")
+        uniq, first = np.unique(idx[order], return_index=True)
+        row_of = np.repeat(np.arange(len(block), dtype=np.int32), lengths)[order]
+        yield lengths, idx, val, y, uniq, first, val[order], row_of
+
+
+def _partition_loss(blocks, weights, shape: _Shape):
+    """Summed cross-entropy, gradient and row count over one partition."""
+    w1, b1, w2, b2 = shape.split(weights.value)
+    g1 = np.zeros_like(w1)
+    gb1 = np.zeros_like(b1)
+    g2 = np.zeros_like(w2)
+    gb2 = np.zeros_like(b2)
+    loss, count = 0.0, 0
+    for lengths, idx, val, y, uniq, first, sorted_val, sorted_row in blocks:
+        m = len(lengths)
+        h = _hidden(lengths, idx, val, w1, b1)
+        p = _softmax_positive(h, w2, b2)
+        loss -= np.log(np.clip(p[np.arange(m), y], 1e-300, None)).sum()
+        count += m
+        d2 = p
+        d2[np.arange(m), y] -= 1.0
+        g2 += h.T @ d2
+        gb2 += d2.sum(axis=0)
+        dh = (d2 @ w2.T) * h * (1.0 - h)
+        gb1 += dh.sum(axis=0)
+        if len(idx):
+            # First layer: value x hidden error of its row, summed per input.
+            g1[uniq] += np.add.reduceat(sorted_val[:, None] * dh[sorted_row], first, axis=0)
+    grad = np.concatenate([g1.ravel(), gb1, g2.ravel(), gb2])
+    yield loss, grad, count
+
+
+def _add(a, b):
+    return a[0] + b[0], a[1] + b[1], a[2] + b[2]
+
+
+def _lbfgs(evaluate, x: np.ndarray, max_iter: int, memory: int = 10, tol: float = 1e-7) -> np.ndarray:
+    """Minimise ``evaluate(x) -> (f, g)`` by L-BFGS with a backtracking
+    (Armijo) line search; each evaluation is one distributed pass."""
+    f, g = evaluate(x)
+    pairs: list[tuple[np.ndarray, np.ndarray, float]] = []
+    for _ in range(max_iter):
+        q = g.copy()
+        alphas = []
+        for s, y, rho in reversed(pairs):
+            a = rho * (s @ q)
+            q -= a * y
+            alphas.append(a)
+        if pairs:
+            s, y, _ = pairs[-1]
+            q *= (s @ y) / (y @ y)
+        else:
+            q /= max(np.linalg.norm(g), 1e-12)
+        for (s, y, rho), a in zip(pairs, reversed(alphas)):
+            q += s * (a - rho * (y @ q))
+        d = -q
+        slope = g @ d
+        if slope >= 0:
+            pairs.clear()
+            d = -g / max(np.linalg.norm(g), 1e-12)
+            slope = g @ d
+        step, accepted = 1.0, False
+        for _ in range(30):
+            x_new = x + step * d
+            f_new, g_new = evaluate(x_new)
+            if np.isfinite(f_new) and f_new <= f + 1e-4 * step * slope:
+                accepted = True
+                break
+            step *= 0.5
+        if not accepted:
+            break
+        s, y = x_new - x, g_new - g
+        sy = s @ y
+        if sy > 1e-12:
+            pairs.append((s, y, 1.0 / sy))
+            if len(pairs) > memory:
+                pairs.pop(0)
+        improvement = f - f_new
+        x, f, g = x_new, f_new, g_new
+        if np.linalg.norm(g) < tol or abs(improvement) <= tol * max(1.0, abs(f)):
+            break
+    return x
+
+
+class SparseNetwork:
+    """Fitted weights of the sparse one-hidden-layer network."""
+
+    def __init__(self, weights: np.ndarray, inputs: int, hidden: int):
+        self.weights, self.inputs, self.hidden = weights, inputs, hidden
+
+    @classmethod
+    def fit(cls, data: DataFrame, features: str, label: str, inputs: int, hidden: int = 32,
+            seed: int = 42, max_iter: int = 100) -> SparseNetwork:
+        """Fit on a DataFrame with an MLlib vector column of width ``inputs``
+        and a 0/1 ``label``."""
+        shape = _Shape(inputs, hidden)
+        ship_package(data.sparkSession)
+        sc = data.sparkSession.sparkContext
+        prepared = data.select(features, F.col(label).cast("int"))
+        # Every pass is CPU work over the cached rows: give each core a share.
+        if prepared.rdd.getNumPartitions() < sc.defaultParallelism:
+            prepared = prepared.repartition(sc.defaultParallelism)
+        rows = (prepared.rdd.map(lambda r: (*_sparse_rows(r[0]), int(r[1])))
+                        .mapPartitions(_packed_blocks)
+                        .persist(StorageLevel.MEMORY_AND_DISK))
+        # The driver combines at most a few dozen partial gradients itself;
+        # beyond that, executors sum them in a tree first.
+        partitions = rows.getNumPartitions()
+        depth = 1 if partitions <= 32 else (2 if partitions <= 1024 else 3)
+
+        def evaluate(w: np.ndarray):
+            shared = sc.broadcast(w)
+            try:
+                loss, grad, count = rows.mapPartitions(
+                    lambda it: _partition_loss(it, shared, shape)).treeReduce(_add, depth)
+            finally:
+                shared.destroy()
+            if count == 0:
+                raise ValueError("no training rows")
+            return loss / count, grad / count
+
+        rng = np.random.default_rng(seed)
+        w = np.zeros(shape.total)
+        w1, _, w2, _ = shape.split(w)
+        w1[:] = rng.uniform(-1, 1, w1.shape) * np.sqrt(6.0 / (inputs + hidden))
+        w2[:] = rng.uniform(-1, 1, w2.shape) * np.sqrt(6.0 / (hidden + 2))
+        try:
+            w = _lbfgs(evaluate, w, max_iter)
+        finally:
+            rows.unpersist()
+        return cls(w, inputs, hidden)
+
+    def predict(self, df: DataFrame, features: str, out: str = "probability") -> DataFrame:
+        """``df`` without ``features``, plus the probability of class 1.
+
+        Rows keep their partitions (no shuffle); each task scores its rows
+        in blocks against the broadcast weights.
+        """
+        spark: SparkSession = df.sparkSession
+        ship_package(spark)
+        keep = [c for c in df.columns if c != features]
+        schema = StructType([*df.select(*keep).schema.fields, StructField(out, DoubleType())])
+        shared = spark.sparkContext.broadcast(self.weights)
+        shape = _Shape(self.inputs, self.hidden)
+        position = df.columns.index(features)
+        others = [i for i, c in enumerate(df.columns) if c != features]
+
+        def score(rows):
+            w1, b1, w2, b2 = shape.split(shared.value)
+            staged = ((*_sparse_rows(r[position]), tuple(r[i] for i in others)) for r in rows)
+            for block in _blocks(staged):
+                h = _hidden(*_pack(block), w1, b1)
+                p = _softmax_positive(h, w2, b2)[:, 1]
+                for row, prob in zip(block, p):
+                    yield (*row[2], float(prob))
+
+        return spark.createDataFrame(df.rdd.mapPartitions(score), schema)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights as a table: one row per input with its hidden
+        weights, plus one row (input -1) holding the remaining parameters."""
+        w1, b1, w2, b2 = _Shape(self.inputs, self.hidden).split(self.weights)
+        rest = np.concatenate([b1, w2.ravel(), b2])
+        rows = [(-1, rest.tolist())] + [(i, w1[i].tolist()) for i in range(self.inputs)]
+        spark.createDataFrame(rows, "input long, weights array<double>") \
+            .write.mode("errorifexists").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, inputs: int, hidden: int) -> SparseNetwork:
+        table = spark.read.parquet(path)
+        by_input = {int(r["input"]): r["weights"] for r in table.toLocalIterator()}
+        w1 = np.array([by_input[i] for i in range(inputs)]).reshape(inputs, hidden)
+        rest = np.array(by_input[-1])
+        return cls(np.concatenate([w1.ravel(), rest]), inputs, hidden)

@@ -1,0 +1,118 @@
+"""The sparse one-hidden-layer network: exact gradients, the same forward
+pass as a dense computation, a lossless save/load and a fit that learns."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from reviewlens.models import sparse_network as sn
+from reviewlens.session import storage_path
+
+
+class _Held:
+    def __init__(self, value):
+        self.value = value
+
+
+def _random_rows(rng, n, inputs, empty_every=7):
+    rows = []
+    for i in range(n):
+        if i % empty_every == 0:
+            idx = np.zeros(0, np.int64)  # a row without any term
+        else:
+            idx = np.sort(rng.choice(inputs, rng.integers(1, inputs), replace=False))
+        rows.append((idx, rng.normal(size=len(idx)), int(rng.integers(0, 2))))
+    return rows
+
+
+def _dense_loss(rows, w, shape):
+    w1, b1, w2, b2 = shape.split(w)
+    x = np.zeros((len(rows), shape.inputs))
+    for i, (idx, val, _) in enumerate(rows):
+        x[i, idx] = val
+    h = 1 / (1 + np.exp(-(x @ w1 + b1)))
+    z = h @ w2 + b2
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    y = np.array([r[2] for r in rows])
+    return -np.log(p[np.arange(len(rows)), y]).sum(), p[:, 1]
+
+
+def test_gradient_matches_finite_differences(monkeypatch):
+    rng = np.random.default_rng(3)
+    shape = sn._Shape(6, 3)
+    rows = _random_rows(rng, 25, 6)
+    # Small blocks so that sums across blocks are exercised too.
+    monkeypatch.setattr(sn, "MAX_BLOCK_ROWS", 4)
+    w = rng.normal(size=shape.total)
+    blocks = list(sn._packed_blocks(iter(rows)))
+    loss, grad, count = next(sn._partition_loss(iter(blocks), _Held(w), shape))
+    assert count == 25
+    assert loss == pytest.approx(_dense_loss(rows, w, shape)[0], rel=1e-10)
+    eps = 1e-6
+    for k in range(shape.total):
+        up, down = w.copy(), w.copy()
+        up[k] += eps
+        down[k] -= eps
+        numeric = (_dense_loss(rows, up, shape)[0] - _dense_loss(rows, down, shape)[0]) / (2 * eps)
+        assert grad[k] == pytest.approx(numeric, rel=1e-5, abs=1e-6)
+
+
+def test_predictions_equal_dense_forward_pass(spark):
+    rng = np.random.default_rng(5)
+    shape = sn._Shape(9, 4)
+    rows = _random_rows(rng, 40, 9)
+    w = rng.normal(size=shape.total)
+    net = sn.SparseNetwork(w, 9, 4)
+    df = spark.createDataFrame(
+        [(i, SparseVector(9, r[0].tolist(), r[1].tolist())) for i, r in enumerate(rows)],
+        StructType([StructField("id", LongType()), StructField("f", VectorUDT())]))
+    got = {r["id"]: r["probability"] for r in net.predict(df, "f").collect()}
+    _, expected = _dense_loss(rows, w, shape)
+    assert sorted(got) == list(range(40))
+    for i in range(40):
+        assert got[i] == pytest.approx(expected[i], rel=1e-12)
+
+
+def test_fit_learns_and_survives_save_load(spark):
+    rng = np.random.default_rng(11)
+    data = []
+    for i in range(400):
+        label = i % 2
+        # Inputs 0-4 signal class 1 and 5-9 class 0; 10-19 are noise.
+        idx = sorted(set(rng.choice(range(5) if label else range(5, 10), 2).tolist()
+                         + rng.choice(range(10, 20), 2).tolist()))
+        data.append((i, Vectors.sparse(20, idx, [1.0] * len(idx)), label))
+    df = spark.createDataFrame(data, StructType([StructField("id", LongType()), StructField("f", VectorUDT()),
+                                                 StructField("label", IntegerType())]))
+    net = sn.SparseNetwork.fit(df, "f", "label", 20, hidden=4, seed=1, max_iter=50)
+    scored = net.predict(df, "f").toPandas()
+    accuracy = ((scored.probability > 0.5).astype(int) == scored.label).mean()
+    assert accuracy > 0.95
+    path = storage_path(spark, "tests", "sparse_network", unique=True)
+    net.save(spark, path)
+    loaded = sn.SparseNetwork.load(spark, path, 20, 4)
+    assert np.array_equal(loaded.weights, net.weights)
+
+
+def test_tfidf_model_predicts_the_same_after_save_load(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from reviewlens.models.text_models import TfidfSentimentModel
+    from reviewlens.session import read_table
+
+    reviews = read_table(spark, sf0001, "product_reviews").select(
+        "review_id", F.coalesce("title", F.lit("")).alias("title"),
+        F.coalesce("review_text", F.lit("")).alias("review_text"),
+        F.col("sentiment").startswith("p").cast("int").alias("label"))
+    model = TfidfSentimentModel.fit(reviews, max_iter=5)
+    before = {r["review_id"]: r["probability"] for r in model.transform(reviews).collect()}
+    path = storage_path(spark, "tests", "tfidf_model", unique=True)
+    model.save(path)
+    loaded = TfidfSentimentModel.load(spark, path)
+    after = {r["review_id"]: r["probability"] for r in loaded.transform(reviews).collect()}
+    assert before.keys() == after.keys() and len(before) == reviews.count()
+    assert all(before[k] == after[k] for k in before)
