@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import tempfile
 import uuid
@@ -94,26 +95,29 @@ def ship_package(spark: SparkSession) -> None:
 
     Where the package is installed on every executor this changes nothing;
     otherwise it is zipped and added with ``addPyFile``, as ``--py-files``
-    would do.  The zip goes to the shared storage folder when that folder
-    is a plain path, else Spark serves it from the driver.
+    would do.  The zip is written into the shared storage folder through
+    Hadoop's file system API (HDFS, S3, a shared mount, ...), so every
+    executor fetches it from there and nothing lives in a machine-local
+    temporary folder.
     """
     sc = spark.sparkContext
     if getattr(sc, "_reviewlens_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    base = _storage_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if not base.startswith("/"):
-        base = tempfile.mkdtemp(prefix="reviewlens-code-")
-    target_dir = os.path.join(base, "reviewlens", "code", uuid.uuid4().hex)
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, "reviewlens.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = storage_path(spark, "code", unique=True) + "/reviewlens.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, False)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._reviewlens_shipped = True
