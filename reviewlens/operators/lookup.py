@@ -1,9 +1,12 @@
 """Word-to-value lookups for token arrays (lemmas, vocabulary ids).
 
-Rows are hash-partitioned by their key once.  Tokens are then exploded with
-their positions, looked up with a hash join and gathered back per row in
-order; the gathering aggregate reuses the row partitioning, so the exploded
-tokens themselves are never shuffled.  The table is broadcast when its row
+Rows are hash-partitioned by their key.  Tokens are then exploded with their
+positions, looked up with a hash join and gathered back per row in order; the
+gathering aggregate and the final join reuse the row partitioning, so the
+exploded tokens themselves are never shuffled.  Column pruning gives the two
+uses of the partitioned rows different columns (the tokens on one side, the
+rest of the row on the other), so Spark runs two exchanges that together
+carry each needed column once, and computes the input rows twice.  The table is broadcast when its row
 count, checked first (or known, as for a vocabulary of ``num_words``), is
 within ``max_broadcast_rows``; a larger table takes a shuffle join on the
 word, where adaptive execution splits hot words such as 'the'.
@@ -33,9 +36,8 @@ def lookup_words(df: DataFrame, tokens: str, table: DataFrame, key: str, value:
     lookup = table.select(F.col(key).alias("_tok"), F.col(value).alias("_val"))
     if rows <= max_broadcast_rows:
         lookup = F.broadcast(lookup)
-    # Both uses of the partitioned rows must be the same plan so that Spark
-    # shuffles them once; the key filter makes the join's inferred filter a
-    # no-op.  Rows without a key are looked up by nobody and keep a null.
+    # The key filter makes the join's inferred filter a no-op.  Rows without
+    # a key are looked up by nobody and keep a null.
     base = df.filter(F.col(row_key).isNotNull()).repartition(row_key)
     exploded = base.select(row_key, F.posexplode(tokens).alias("_pos", "_tok"))
     joined = exploded.join(lookup, "_tok", "left")
