@@ -49,10 +49,8 @@ def _storage_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master.startswith("local"):
         # Only a single-machine session may fall back to a local folder.
-        local = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.sparkContext.setCheckpointDir(local)
-        spark.conf.set("spark.checkpoint.dir", local)
-        return local
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder so that "
         "stored tables and models survive the loss of an executor")
