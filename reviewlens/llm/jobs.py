@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, decontamination, near_duplicates
+from reviewlens.llm import bpe, decontamination, near_duplicates, quality_rules
 from reviewlens.session import read_table
 
 
@@ -38,3 +38,8 @@ def find_contamination(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
         F.size(F.filter("matches", lambda m: ~m["exact"])).alias("n_near_matches"))
+
+
+def apply_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of all documents and whether the quality rules keep them."""
+    return quality_rules.apply_quality_rules(read_table(spark, tables, "documents"))
