@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, decontamination, near_duplicates, quality_rules
+from reviewlens.llm import bpe, decontamination, near_duplicates, quality_rules, sharding
 from reviewlens.session import read_table
 
 
@@ -43,3 +43,10 @@ def find_contamination(spark: SparkSession, tables: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of all documents and whether the quality rules keep them."""
     return quality_rules.apply_quality_rules(read_table(spark, tables, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents dealt into 16 shards of nearly the same bytes."""
+    shards = sharding.shard_by_bytes(read_table(spark, tables, "documents"), shards=16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
