@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, decontamination, near_duplicates, quality_rules, sharding
+from reviewlens.llm import bpe, decontamination, extraction, near_duplicates, quality_rules, sharding
 from reviewlens.session import read_table
 
 
@@ -50,3 +50,9 @@ def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
     shards = sharding.shard_by_bytes(read_table(spark, tables, "documents"), shards=16)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    return extraction.extract_main_text(pages).drop("html")
