@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, decontamination, extraction, near_duplicates, quality_rules, sharding
+from reviewlens.llm import bpe, decontamination, extraction, near_duplicates, quality_classifier, quality_rules, sharding, toxicity
 from reviewlens.session import read_table
 
 
@@ -56,3 +56,17 @@ def extract_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
     return extraction.extract_main_text(pages).drop("html")
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity scores of all documents; a quarter of the labels is held out to test them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.score_toxicity(read_table(spark, tables, "documents").select("doc_id", "text"),
+                                     read_table(spark, tables, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", *toxicity.HITS)
+
+
+def classify_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document and whether the classifier keeps it."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
+    return quality_classifier.classify_quality(docs, read_table(spark, tables, "labels")).select("doc_id", "quality", "kept")
