@@ -46,11 +46,11 @@ def weighted_rating(rating: Column | str, helpful: Column | str, exact: bool = T
     rating = _col(rating)
     a, b = helpful_votes(helpful)
     if exact:
-        agreed = a
+        agreed = a.cast("double")
     else:
-        agreed = (b.cast("double") * (a.cast("double") / b.cast("double"))).cast("long")
+        agreed = F.floor(b.cast("double") * (a.cast("double") / b.cast("double"))).cast("double")
     stars = rating.cast("long").cast("double")
-    moved = rating + stars * (F.lit(2) * agreed - b).cast("double")
+    moved = rating + stars * (F.lit(2.0) * agreed - b.cast("double"))
     return F.when(b.isNotNull(), moved).otherwise(rating)
 
 

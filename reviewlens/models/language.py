@@ -85,10 +85,14 @@ class LexiconChatClient:
 
 def score_incrementally(prompts: DataFrame, store_path: str,
                         make_client: Callable[[], Callable[[list[dict]], str]],
-                        keys: tuple[str, ...] = ("review_id", "chunk_idx")) -> DataFrame:
+                        keys: tuple[str, ...] = ("review_id", "chunk_idx"),
+                        batch_size: int = 10_000) -> DataFrame:
     """Send only the prompts that have no stored answer yet, append the new
     replies to the reply table at ``store_path`` and return the whole table.
 
+    Prompts are sent in batches of about ``batch_size``, each stored before the
+    next one starts, so a run that breaks off loses one batch at most.
+
     A prompt counts as answered when a stored row with its keys has a reply;
     failed calls are stored too (with their error) and are sent again on the
     next run.  The new replies are written before they are read back, so a
@@ -100,10 +104,16 @@ def score_incrementally(prompts: DataFrame, store_path: str,
     stored = stored_or_empty(spark, store_path, schema)
     answered = stored.filter(F.col("reply").isNotNull()).select(*keys).distinct()
     tried = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tries"))
-    pending = prompts.join(answered, list(keys), "left_anti")
-    replies = llm_label(pending, make_client, keys=keys)
-    fresh = (replies.join(tried, list(keys), "left")
-                    .select(*keys, (F.coalesce("_tries", F.lit(0)) + 1).cast("int").alias("attempt"),
-                            F.current_timestamp().alias("requested_at"), "reply", "error"))
-    append_results(fresh, store_path)
+    # Earlier attempts are joined before any call is made: replies go straight
+    # from the calls to the table.
+    pending = (prompts.join(answered, list(keys), "left_anti").join(tried, list(keys), "left")
+                      .withColumn("attempt", (F.coalesce("_tries", F.lit(0)) + 1).cast("int")).drop("_tries")
+                      .withColumn("_part", F.xxhash64(*keys))).persist()
+    batches = max(1, -(-pending.count() // batch_size))
+    for part in range(batches):
+        replies = llm_label(pending.where(F.pmod("_part", F.lit(batches)) == part), make_client,
+                            keys=(*keys, "attempt"))
+        append_results(replies.select(*keys, "attempt", F.current_timestamp().alias("requested_at"),
+                                      "reply", "error"), store_path)
+    pending.unpersist()
     return spark.read.schema(schema).parquet(store_path)

@@ -11,6 +11,7 @@ Two kinds of scorer share one interface, ``scorer.score(df, col)``:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -60,8 +61,9 @@ class LexiconScorer:
 
 
 def _word_pattern(words) -> str:
-    alternatives = "|".join(sorted({w for w in words if w.isalpha() and w.islower()}, key=len, reverse=True))
-    return f"(?<![a-z])(?:{alternatives})(?![a-z])"
+    """Matches each of ``words``, in any case, that stands alone; nothing for an empty list."""
+    alternatives = sorted({re.escape(w.lower()) for w in words if w}, key=len, reverse=True)
+    return f"(?<![a-z])(?:{'|'.join(alternatives) or '(?!)'})(?![a-z])"
 
 
 class BatchScorer:

@@ -1,23 +1,21 @@
 """Word-to-value lookups for token arrays (lemmas, vocabulary ids).
 
-Rows are hash-partitioned by their key.  Tokens are then exploded with their
-positions, looked up with a hash join and gathered back per row in order; the
-gathering aggregate and the final join reuse the row partitioning, so the
-exploded tokens themselves are never shuffled.  Column pruning gives the two
-uses of the partitioned rows different columns (the tokens on one side, the
-rest of the row on the other), so Spark runs two exchanges that together
-carry each needed column once, and computes the input rows twice.  The table is broadcast when its row
-count, checked first (or known, as for a vocabulary of ``num_words``), is
-within ``max_broadcast_rows``; a larger table takes a shuffle join on the
-word, where adaptive execution splits hot words such as 'the'.
+A table of bounded size is sent to the workers, which look up all tokens of a
+batch at once with Arrow; rows are read once and never shuffled.  A larger
+table takes a shuffle join on the word, where adaptive execution splits hot
+words such as 'the', and the values are gathered back per row.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reviewlens.session import ship_package
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -32,23 +30,42 @@ def lookup_words(df: DataFrame, tokens: str, table: DataFrame, key: str, value:
     ``row_key`` unique in ``df``.  ``table_rows`` may give a known upper
     bound on the table size (such as a vocabulary limit) to skip the count.
     """
-    rows = table_rows if table_rows is not None else table.count()
     lookup = table.select(F.col(key).alias("_tok"), F.col(value).alias("_val"))
-    if rows <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
-    # The key filter makes the join's inferred filter a no-op.  Rows without
-    # a key are looked up by nobody and keep a null.
-    base = df.filter(F.col(row_key).isNotNull()).repartition(row_key)
-    exploded = base.select(row_key, F.posexplode(tokens).alias("_pos", "_tok"))
+    value_type = df.schema[tokens].dataType.elementType if keep_unknown else table.schema[value].dataType
+    if (table_rows if table_rows is not None else table.count()) <= max_broadcast_rows:
+        return _look_up_in_batches(df, tokens, lookup, out, keep_unknown, ArrayType(value_type))
+    exploded = df.select(row_key, F.posexplode(tokens).alias("_pos", "_tok"))
     joined = exploded.join(lookup, "_tok", "left")
     val = F.coalesce(F.col("_val").cast("string"), F.col("_tok")) if keep_unknown else F.col("_val")
     gathered = (joined.filter(val.isNotNull())
                       .groupBy(row_key)
                       .agg(F.array_sort(F.collect_list(F.struct(F.col("_pos"), val.alias("v")))).alias("_s"))
                       .select(row_key, F.transform("_s", lambda s: s["v"]).alias("_looked")))
-    value_type = table.schema[value].dataType if not keep_unknown else df.schema[tokens].dataType.elementType
-    empty = F.filter(F.array(F.lit(None).cast(value_type)), lambda v: v.isNotNull())
-    looked = F.when(F.col(tokens).isNull(), F.lit(None)).otherwise(F.coalesce(F.col("_looked"), empty))
-    result = base.join(gathered, row_key, "left").withColumn(out, looked).drop("_looked")
-    keyless = df.filter(F.col(row_key).isNull()).withColumn(out, F.lit(None).cast(ArrayType(value_type)))
-    return result.unionByName(keyless)
+    empty = F.array().cast(ArrayType(value_type))
+    looked = F.when(F.col(tokens).isNull() | F.col(row_key).isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_looked"), empty))
+    return df.join(gathered, row_key, "left").withColumn(out, looked).drop("_looked")
+
+
+def _look_up_in_batches(df: DataFrame, tokens: str, lookup: DataFrame, out: str, keep_unknown: bool,
+                        returned: ArrayType) -> DataFrame:
+    ship_package(df.sparkSession)
+    known = lookup.toArrow()
+    sent = df.sparkSession.sparkContext.broadcast(
+        (known.column("_tok").combine_chunks(), known.column("_val").combine_chunks()))
+
+    @F.arrow_udf(returned)
+    def look_up(rows: pa.Array) -> pa.Array:
+        words, values = sent.value
+        flat = rows.flatten()
+        found = values.take(pc.index_in(flat, value_set=words))
+        if keep_unknown:
+            found = pc.coalesce(found.cast(flat.type), flat)
+        kept = pc.is_valid(found)
+        ends = pc.cumulative_sum(kept.cast(pa.int32()))
+        before = pa.concat_arrays([pa.array([0], pa.int32()), ends if isinstance(ends, pa.Array) else ends.combine_chunks()])
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).cast(pa.int32())
+        bounds = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(sizes)])
+        return pa.ListArray.from_arrays(before.take(bounds), found.filter(kept), mask=pc.is_null(rows))
+
+    return df.withColumn(out, look_up(F.col(tokens)))

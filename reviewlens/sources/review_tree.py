@@ -1,7 +1,7 @@
 """The tagged review tree: ``<root>/<category>/<sentiment>.review`` files made
 of concatenated ``<review>`` records that are not valid XML.
 
-Records are read with the text source split on ``</review>`` (so files split
+Records are read with the text source split on ``<review>`` (so files split
 across tasks) or taken from a landing table of raw records.  Fields are
 parsed with regular expressions into a map, all on the JVM: an XML reader
 would reject bare ``&`` and ``<``, and an HTML parser would be per-row Python.
@@ -29,21 +29,18 @@ REVIEW_FIELDS = ("unique_id", "asin", "rating", "helpful", "date", "title", "rev
 def read_review_files(spark: SparkSession, root: str, glob: str = "*.review") -> DataFrame:
     """Raw records of a review tree: ``file_path, record`` per ``<review>``.
 
-    The text source splits files on ``</review>``; the closing tag is put back
-    on each record, and a fragment after the last record of a file is
-    dropped unless it holds an unclosed ``<review>``.
+    The text source splits files on ``<review>``, so a record cut off before
+    its end neither swallows the next one nor gets an end tag.  What stands
+    before the first record of a file has no closed element and is dropped.
     """
-    raw = (spark.read.option("lineSep", "</review>")
+    raw = (spark.read.option("lineSep", "<review>")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", glob)
                 .text(root)
                 .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    opened = raw.filter(F.col("value").contains("<review>"))
-    start = F.instr("value", "<review>")
-    body = F.substring(F.col("value"), start, F.lit(1 << 30))
-    tail = F.regexp_extract(F.substring(F.col("value"), start, F.lit(1 << 30)), r"(?s)<review>.*", 0)
-    closed = F.when(F.length(F.regexp_replace(tail, r"\s", "")) > 0, F.concat(body, F.lit("</review>")))
-    return opened.select("file_path", closed.alias("record"))
+    record = F.regexp_replace("value", r"(?s)(</review>).*\z", "$1")
+    return (raw.filter(F.col("value").rlike(r"</\w+>"))
+               .select("file_path", F.concat(F.lit("<review>"), record).alias("record")))
 
 
 def scan_reviews(records: DataFrame) -> DataFrame:

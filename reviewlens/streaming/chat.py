@@ -1,15 +1,15 @@
 """Structured Streaming jobs over arriving chat messages.
 
 Messages are read from a file source (any folder of Parquet files that new
-files land in).  Redelivered copies are identical rows, arrival time
-included, so de-duplication keys on ``message_id`` within a watermark on
-``received_at``: state stays bounded, and since ``received_at`` is the
-arrival time no genuine message is ever behind the watermark.  Messages that
-were sent long before they arrived are processed like any other.
+files land in).  De-duplication keeps every ``message_id`` it has seen, without
+a watermark: files may arrive in any order, and a message is never dropped for
+being late.  The ids live in the RocksDB state store, on disk, so their number
+is not bounded by memory.
 
 Sinks are exactly-once: the Parquet file sink commits through its own log,
-and ``foreachBatch`` sinks write one folder per batch id once, so a batch
-replayed after a restart does not add rows again.
+and ``foreachBatch`` sinks write each attempt at a batch into a folder of its
+own and read only one finished attempt, so neither a replayed nor a broken-off
+batch adds rows.
 """
 
 from __future__ import annotations
@@ -23,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewlens.functions import clean_letters, clean_sentence, space_tokens
 from reviewlens.operators.evaluate import positive_flag, vote
 from reviewlens.operators.text import chunk_text
-from reviewlens.session import path_exists
+from reviewlens.sources.store import MARKER, complete_version, new_version
 
 MESSAGE_SCHEMA = ("message_id bigint, session_id bigint, sent_at timestamp_ntz, "
                   "received_at timestamp_ntz, text string")
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
@@ -38,16 +39,10 @@ def read_messages(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_messages(messages: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop redelivered copies across micro-batches with bounded state.
-
-    The watermark runs on arrival time as a zoned timestamp (event time must
-    be one); zone-free arrival times are read in the session zone.
-    """
-    timed = messages.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    return (timed.withWatermark("_arrival", delay)
-                 .dropDuplicatesWithinWatermark(["message_id"])
-                 .drop("_arrival"))
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """Drop redelivered copies across all micro-batches, however late they arrive."""
+    messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return messages.dropDuplicates(["message_id"])
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
@@ -75,14 +70,14 @@ def write_batches(stream: DataFrame, process: Callable[[DataFrame], DataFrame],
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Apply a batch function to each micro-batch and store its result.
 
-    Each batch goes to ``sink/batch=<id>``; a batch replayed after a restart
-    finds its folder committed (``_SUCCESS``) and is not written again, so
-    rows are never duplicated and nothing is deleted.
+    Each attempt goes to a new folder under ``sink/batch=<id>``.  A batch
+    replayed after a restart is written again only if no attempt was finished;
+    nothing is deleted.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink}/batch={batch_id}"
-        if not path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            process(batch).write.mode("append").parquet(target)
+        if complete_version(batch.sparkSession, target) is None:
+            process(batch).write.mode("errorifexists").parquet(new_version(target))
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -90,8 +85,14 @@ def write_batches(stream: DataFrame, process: Callable[[DataFrame], DataFrame],
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The rows a ``write_batches`` sink holds, without the batch column."""
-    return spark.read.schema(schema).parquet(sink).select(*[f.split()[0] for f in schema.split(",")])
+    """The rows of one finished attempt at each batch of a ``write_batches`` sink."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/batch=*/*/{MARKER}")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    attempts = sorted((str(status.getPath().getParent().toString()) for status in found), reverse=True)
+    one_each = {path.rpartition("/")[0]: path for path in attempts}
+    if not one_each:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*one_each.values())
 
 
 def score_messages(model, threshold: float = 0.5) -> Callable[[DataFrame], DataFrame]:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from reviewlens.functions import (
     clean_letters,
     clean_sentence,
@@ -17,6 +20,7 @@ from reviewlens.functions import (
     weighted_rating,
     word_tokens,
 )
+from reviewlens.models.scorers import LexiconScorer
 
 
 def one(spark, expr, value, schema="x string"):
@@ -43,21 +47,23 @@ def test_clean_letters_example(spark):
     assert one(spark, clean_letters("x"), "Wow... It's 5/5; café!") == "wow it s caf !"
 
 
-def python_sentence(text: str) -> str:
-    text = re.sub(r"[^a-z0-9\.\?\! ]", " ", text.lower())
-    text = re.sub(r"\.+", ".", text)
-    return " ".join(text.split()).strip()
+@pytest.mark.parametrize("text, cleaned", [
+    ("Great BOOK, really!", "great book really!"), ("Wait... what?!", "wait. what?!"),
+    ("  5/5;  caf\u00e9\n", "5 5 caf"), ("a . . b", "a . . b"), ("", ""), ("\u4f60\u597d", "")])
+def test_clean_sentence_examples(spark, text, cleaned):
+    assert one(spark, clean_sentence("x"), text) == cleaned
 
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.text(alphabet="aZ09 .?!;,\n\té-&", max_size=30), min_size=20, max_size=40))
-def test_cleaning_is_idempotent_and_matches_python(spark, texts):
+def test_cleaning_is_idempotent_and_keeps_only_its_characters(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     rows = df.select("x", clean_sentence("x").alias("once"),
                      clean_sentence(clean_sentence("x")).alias("twice"),
                      clean_letters("x").alias("l1"), clean_letters(clean_letters("x")).alias("l2")).collect()
     for r in rows:
-        assert r["once"] == r["twice"] == python_sentence(r["x"])
+        assert r["once"] == r["twice"]
+        assert re.fullmatch(r"[a-z0-9.?! ]*", r["once"]) and "  " not in r["once"] and ".." not in r["once"]
         assert r["l1"] == r["l2"]
         assert re.fullmatch(r"[a-z?! ]*", r["l1"]) and "  " not in r["l1"]
 
@@ -96,3 +102,17 @@ def test_tokenizers(spark):
     assert one(spark, term_tokens("x"), "Aa b café 東京 x_y 1 22 🙂") == ["aa", "café", "東京", "x_y", "22"]
     assert one(spark, word_tokens("x"), "wow it s caf !") == ["wow", "it", "s", "caf", "!"]
     assert one(spark, index_tokens("x"), "") == []
+
+
+def test_a_huge_vote_count_leaves_a_finite_rating(spark):
+    got = one(spark, weighted_rating(F.lit(5.0), "x"), "9000000000000000000 of 5")
+    assert got == pytest.approx(9e19)
+
+
+def test_own_scorer_words_may_hold_capitals_and_marks(spark):
+    texts = ["A well-made thing", "superb!", "plain", "weller-made"]
+    rows = spark.createDataFrame([(t,) for t in texts], "x string")
+    for words, labels in ((["well-made", "Superb"], ["POSITIVE", "POSITIVE", "NEGATIVE", "NEGATIVE"]),
+                          ([], ["NEGATIVE"] * 4)):
+        scored = LexiconScorer(words, []).score(rows, "x").collect()
+        assert {r["x"]: r["label"] for r in scored} == dict(zip(texts, labels))

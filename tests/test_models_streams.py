@@ -17,11 +17,13 @@ from reviewlens.functions import clean_letters, join_text, space_tokens
 from reviewlens.models.classifiers import predict
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
+from reviewlens.models.text_models import TfidfSentimentModel
 from reviewlens.operators import replies
 from reviewlens.plans import model_jobs, scoring_jobs, stream_jobs
 from reviewlens.plans.text_jobs import build_prompts, chunk_text_12500
 from reviewlens.session import storage_path
 from reviewlens.sources import store
+from reviewlens.streaming import chat
 
 
 def accuracy_and_majority(df: pd.DataFrame) -> tuple[float, float]:
@@ -103,7 +105,7 @@ def test_resume_sends_only_pending_chunks(spark, sf0001):
 
 def split_messages(data_dir: str, target: str, parts: int) -> list[str]:
     messages = pd.read_parquet(os.path.join(data_dir, "odd", "chat_messages.parquet"))
-    messages = messages.sort_values("received_at", kind="stable")
+    messages = messages.sort_values("received_at", kind="stable", ascending=False)  # late ones come last
     size = -(-len(messages) // parts)
     paths = []
     for i in range(parts):
@@ -173,3 +175,29 @@ def test_chat_stream_sentiment_scores_every_message(spark, data_dir, sf001):
     labelled = cue[positive ^ negative].assign(truth=lambda d: positive[d.index].map(int))
     joined = labelled.merge(out, on="message_id")
     assert ((joined.probability > 0.5).astype(int) == joined.truth).mean() > 0.5
+
+
+def test_a_broken_off_batch_adds_no_rows(spark, tmp_path):
+    source, sink = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(60).selectExpr("id AS message_id").write.parquet(source)
+    # Files of an attempt that never finished, as a lost driver leaves them.
+    spark.range(10).selectExpr("id AS message_id").write.parquet(f"{sink}/batch=0/v-0")
+    os.remove(f"{sink}/batch=0/v-0/_SUCCESS")
+    for run in range(2):  # the second run finds nothing new
+        stream = spark.readStream.schema("message_id bigint").parquet(source)
+        chat.write_batches(stream, lambda batch: batch, sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert chat.read_batches(spark, sink, "message_id bigint").count() == 60
+
+
+def test_tfidf_model_learns_and_comes_back(spark, tmp_path):
+    # Invented reviews with one telling word each.
+    rows = [(i, None if i % 7 == 0 else "note", f"{'lovely' if i % 2 else 'dreadful'} thing number{i}", i % 2)
+            for i in range(60)] + [(60, None, None, 1)]
+    reviews = spark.createDataFrame(rows, "review_id long, title string, review_text string, label int")
+    model = TfidfSentimentModel.fit(reviews, max_iter=30, width=64)
+    scored = {r["review_id"]: r["probability"] for r in model.transform(reviews).collect()}
+    assert sum((scored[i] > 0.5) == (i % 2 == 1) for i in range(60)) >= 57
+    assert scored[60] == 0.5
+    model.save(str(tmp_path / "model"))
+    again = TfidfSentimentModel.load(spark, str(tmp_path / "model")).transform(reviews).collect()
+    assert {r["review_id"]: r["probability"] for r in again} == pytest.approx(scored)

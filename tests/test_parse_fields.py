@@ -4,7 +4,7 @@ HTMLParser, over every record of the test tables."""
 from __future__ import annotations
 
 import os
-import re
+import string
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -61,6 +61,16 @@ class ReviewFields(HTMLParser):
         self._close_field()
 
 
+def letters_and_marks(text: str) -> str:
+    """Lower-case letters, digits and ``.?!``; all else separates words, runs of dots are one."""
+    kept: list[str] = []
+    for c in text.lower():
+        c = c if c in string.ascii_lowercase + string.digits + ".?!" else " "
+        if not (c in ". " and kept and kept[-1] == c):
+            kept.append(c)
+    return "".join(kept).strip(" ")
+
+
 def python_fields(record: str, mode: str) -> dict[str, str]:
     parser = ReviewFields()
     parser.feed(record[record.index("<review>"):])
@@ -70,9 +80,7 @@ def python_fields(record: str, mode: str) -> dict[str, str]:
         if mode == "strip":
             v = v.strip(" \t\n\r\x0b\x0c")
         elif mode == "clean":
-            v = re.sub(r"[^a-z0-9 \?\!\.]", " ", v.lower())
-            v = re.sub(r"\.+", ".", v)
-            v = re.sub(" +", " ", v).strip(" ")
+            v = letters_and_marks(v)
         out[k] = v
     return out
 

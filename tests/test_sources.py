@@ -67,3 +67,15 @@ def test_score_incrementally_sends_each_prompt_until_answered(spark):
     assert sorted(retried.attempt) == [1, 2] and retried.reply.notna().sum() == 1
     third = score_incrementally(prompts, path, LexiconChatClient).toPandas()
     assert len(third) == 4
+
+
+def test_review_files_keep_records_that_are_cut_off(spark, tmp_path):
+    # Invented records: the second and the last one have no end tag.
+    folder = tmp_path / "books"
+    folder.mkdir()
+    (folder / "positive.review").write_text(
+        "<?xml version='1.0'?>\n<review>\n<title>one</title>\n</review>\n<review>\n<title>two</title>\n<rati"
+        "<review>\n<title>three</title>\n</review>\n<review>\n<title>four</title>\n<review_te")
+    table = review_tree.ingest_review_tree(review_tree.read_review_files(spark, str(tmp_path)), keys=())
+    assert {(r["title"], r["complete"]) for r in table.collect()} == {
+        ("one", True), ("two", False), ("three", True), ("four", False)}
