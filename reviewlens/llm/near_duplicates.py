@@ -169,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, distance: int = 2, col
 def keep_first_of_groups(docs: DataFrame, size: int = 3, distance: int = 2, column: str = "text") -> DataFrame:
     """``docs`` with only the document of the smallest id of each near-duplicate group.
 
-    Of repeated rows with that id one stays.
+    Repeated rows with that id are one document and stay repeated.
     """
     groups = near_duplicate_groups(docs, size, distance, column)
     dropped = groups.where("doc_id <> component_id").select("doc_id")
