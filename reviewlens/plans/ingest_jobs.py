@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.session import read_table, stable_key, storage_path, zoned_timestamps
-from reviewlens.sources import csv, review_tree, store
+from reviewlens.sources import archives, csv, review_tree, store
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +74,28 @@ def review_csv_blank_convention(spark: SparkSession, root: str, location: str |
     location = location or storage_path(spark, "review_csv", unique=True)
     csv.write_reviews_csv(src, location)
     return zoned_timestamps(csv.read_reviews_csv(spark, location, src.schema, keep_empty=True))
+
+
+def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
+    """The files in all stored archives, and an error for each broken one."""
+    return archives.expand_archives(read_table(spark, root, "review_archives"))
+
+
+def ingest_review_archives(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """From stored archives to the typed review table.
+
+    The archives are unpacked once.  Under ``location`` the job stores the
+    table (``reviews``), a headed CSV copy (``csv``) and the list of broken
+    archives (``broken``); it returns the stored table.
+    """
+    location = location or storage_path(spark, "archive_ingest", unique=True)
+    unpack_archives(spark, root).write.parquet(f"{location}/files")
+    files = spark.read.parquet(f"{location}/files")
+    files.where("error is not null").select("archive_id", "error").write.parquet(f"{location}/broken")
+    found = archives.split_records(files.where("path is not null"))
+    typed = review_tree.ingest_review_tree(found, keys=("archive_id", "file_path", "record_idx"))
+    typed.select("archive_id", F.col("file_path").alias("path"), "record_idx", "category", "sentiment", "rating", "helpful",
+                 "date", "title", "review_text", "complete").write.parquet(f"{location}/reviews")
+    reviews = spark.read.parquet(f"{location}/reviews")
+    csv.write_reviews_csv(reviews, f"{location}/csv")
+    return reviews

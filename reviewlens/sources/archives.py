@@ -1,64 +1,68 @@
 """Compressed review archives (``.tar.gz``) expanded into rows.
 
-Each archive is one task: gzip streams cannot be split, so parallelism comes
-from having many archives.  Members are streamed out of the archive in Arrow
-batches and never gathered in one place.
+Each archive is read by one task, as gzip streams cannot be split; parallelism
+comes from having many archives.
 """
 
 from __future__ import annotations
 
-import fnmatch
 import io
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.session import ship_package
 
-MEMBER_SCHEMA = "archive string, path string, size long, content string"
+COLUMNS = ["archive_id", "path", "content", "error"]
 
 
-def _expand(member_glob: str, batch_rows: int):
+def read_members(blob: bytes | None) -> tuple[dict[str, str], str | None]:
+    """The text of each file in an archive by its path, and why reading broke off, if it did.
+
+    A file that comes twice counts as in unpacking: the later version replaces
+    the earlier one.  Files before a break are kept if they are whole.
+    """
+    files: dict[str, str] = {}
+    try:
+        with tarfile.open(fileobj=io.BytesIO(blob or b""), mode="r|gz") as archive:
+            for member in archive:
+                if member.isfile():
+                    data = archive.extractfile(member).read()
+                    if len(data) < member.size:
+                        return files, "the last file is cut off"
+                    files[member.name] = data.decode("utf-8", errors="replace")
+    except (tarfile.TarError, EOFError, OSError, zlib.error) as error:
+        return files, f"{type(error).__name__}: {error}"
+    return files, None
+
+
+def expand_archives(archives: DataFrame) -> DataFrame:
+    """``archive_id, path, content`` of every file in ``archives`` (archive_id, content).
+
+    A broken archive adds one row with an ``error`` and neither path nor content.
+    """
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for archive, blob in zip(batch["path"], batch["content"]):
-                rows = []
-                with tarfile.open(fileobj=io.BytesIO(blob), mode="r:*") as tar:
-                    for member in tar:
-                        if not member.isfile() or not fnmatch.fnmatch(member.name, member_glob):
-                            continue
-                        data = tar.extractfile(member).read()
-                        rows.append((archive, member.name, member.size,
-                                     data.decode("utf-8", errors="replace")))
-                        if len(rows) >= batch_rows:
-                            yield pd.DataFrame(rows, columns=["archive", "path", "size", "content"])
-                            rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["archive", "path", "size", "content"])
-    return expand
-
-
-def unpack_archives(spark: SparkSession, path: str, member_glob: str = "*",
-                    archive_glob: str = "*.tar.gz", batch_rows: int = 64) -> DataFrame:
-    """Rows ``archive, path, size, content`` for every matching archive member.
-
-    ``content`` is the member decoded as UTF-8 (bad bytes replaced).
-    """
-    archives = (spark.read.format("binaryFile")
-                     .option("pathGlobFilter", archive_glob)
-                     .option("recursiveFileLookup", "true")
-                     .load(path)
-                     .select("path", "content"))
-    ship_package(spark)
-    return archives.mapInPandas(_expand(member_glob, batch_rows), MEMBER_SCHEMA)
+            for archive_id, blob in zip(batch["archive_id"], batch["content"]):
+                files, error = read_members(blob)
+                rows = [(archive_id, path, text, None) for path, text in files.items()]
+                yield pd.DataFrame(rows + [(archive_id, None, None, error)] * bool(error), columns=COLUMNS)
+
+    ship_package(archives.sparkSession)
+    return archives.select("archive_id", "content").mapInPandas(
+        expand, "archive_id bigint, path string, content string, error string")
 
 
 def split_records(members: DataFrame) -> DataFrame:
-    """Members of a review tree split into raw records ``file_path, record``:
-    each record runs from its ``<review>`` to the next one (or the end)."""
-    pieces = F.split(F.col("content"), "(?=<review>)")
-    return (members.select(F.col("path").alias("file_path"), F.explode(pieces).alias("record"))
-                   .filter(F.col("record").startswith("<review>")))
+    """The review records of each file, numbered by ``record_idx`` from 0.
+
+    A record runs from its ``<review>`` to its end tag or, without one, to the
+    next record or the end of the file.
+    """
+    pieces = F.filter(F.split("content", "(?=<review>)"), lambda p: p.startswith("<review>"))
+    return (members.select("archive_id", F.col("path").alias("file_path"), F.posexplode(pieces).alias("record_idx", "record"))
+                   .withColumn("record", F.regexp_replace("record", r"(?s)(</review>).*\z", "$1")))

@@ -3,12 +3,14 @@ what is not stored yet."""
 
 from __future__ import annotations
 
+import io
+import tarfile
 import uuid
 
 from reviewlens.models.language import LexiconChatClient, score_incrementally
 from reviewlens.operators.vectors import expand_vector
 from reviewlens.session import storage_path
-from reviewlens.sources import review_tree
+from reviewlens.sources import archives, review_tree
 
 # Made-up review records for the test; the second file is unlabeled.
 NEGATIVE = """<review>
@@ -79,3 +81,26 @@ def test_review_files_keep_records_that_are_cut_off(spark, tmp_path):
     table = review_tree.ingest_review_tree(review_tree.read_review_files(spark, str(tmp_path)), keys=())
     assert {(r["title"], r["complete"]) for r in table.collect()} == {
         ("one", True), ("two", False), ("three", True), ("four", False)}
+
+
+def test_archives_give_their_last_versions_and_report_breaks(spark):
+    # Invented files; the first one comes twice and the second archive is cut off.
+    def pack(files: list[tuple[str, str]]) -> bytearray:
+        packed = io.BytesIO()
+        with tarfile.open(fileobj=packed, mode="w:gz") as archive:
+            for path, text in files:
+                entry = tarfile.TarInfo(path)
+                entry.size = len(text.encode())
+                archive.addfile(entry, io.BytesIO(text.encode()))
+        return bytearray(packed.getvalue())
+
+    path = "reviews/books/positive.review"
+    whole = pack([(path, "old"), (path, "x<review><title>a</title></review>\n<review><title>b"), ("notes.txt", "é")])
+    rows = [(1, whole), (2, whole[:len(whole) // 2]), (3, None)]
+    found = archives.expand_archives(spark.createDataFrame(rows, "archive_id long, content binary")).cache()
+    assert {r["path"]: r["content"] for r in found.where("archive_id = 1").collect()} == {
+        path: "x<review><title>a</title></review>\n<review><title>b", "notes.txt": "é"}
+    assert {r["archive_id"] for r in found.where("error is not null").collect()} == {2, 3}
+    records = archives.split_records(found.where("archive_id = 1")).orderBy("record_idx").collect()
+    assert [(r["record_idx"], r["record"]) for r in records] == [
+        (0, "<review><title>a</title></review>"), (1, "<review><title>b")]
