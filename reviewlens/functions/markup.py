@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A child element of <review>: its tag, then everything up to the matching
-# closing tag (case-insensitive) or, for a child cut off by truncation, the end.
-CHILD_PATTERN = r"(?si)<([A-Za-z_][\w.-]*)>(.*?)(?:</\1\s*>|\z)"
+# closing tag (case-insensitive).  A child that was cut off has none and is no match.
+CHILD_PATTERN = r"(?si)<([A-Za-z_][\w.-]*)>(.*?)</\1\s*>"
 # Inner markup such as <b> or <br />; a bare '<' followed by a space stays text.
 INNER_TAG = r"</?[A-Za-z][^<>]*>"
 

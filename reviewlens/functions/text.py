@@ -29,11 +29,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space, newlines included.
+    """Remove leading and trailing white space, newlines and no-break spaces included.
 
     ``trim`` only removes spaces, so a regex does the job of Python's strip.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
 
 
 def clean_sentence(c: Column | str) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import strip_whitespace
 
-# Helpful votes: '<a> of <b>' with optional spaces around 'of'.
-HELPFUL_PATTERN = r"^(\d+) *of *(\d+)$"
+# Helpful votes: '<a> of <b>', whole numbers with or without a sign, and optional spaces around 'of'.
+HELPFUL_PATTERN = r"^([+-]?\d+) *of *([+-]?\d+)$"
 
 # Date layouts accepted in review dates; month names match in any case.
 DATE_FORMATS = (
@@ -48,7 +48,8 @@ def weighted_rating(rating: Column | str, helpful: Column | str, exact: bool = T
     if exact:
         agreed = a.cast("double")
     else:
-        agreed = F.floor(b.cast("double") * (a.cast("double") / b.cast("double"))).cast("double")
+        agreed = b.cast("double") * (a.cast("double") / b.cast("double"))
+        agreed = F.when(agreed < 0, F.ceil(agreed)).otherwise(F.floor(agreed)).cast("double")
     stars = rating.cast("long").cast("double")
     moved = rating + stars * (F.lit(2.0) * agreed - b.cast("double"))
     return F.when(b.isNotNull(), moved).otherwise(rating)

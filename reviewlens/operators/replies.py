@@ -46,10 +46,10 @@ def failed_chunks(replies: DataFrame) -> DataFrame:
 
 
 def chunk_answers(replies: DataFrame) -> DataFrame:
-    """Per chunk: the latest non-null reply (null if every call failed) and the
-    number of distinct requests made."""
+    """Per chunk: the non-null reply of the highest attempt (ties: the highest
+    request id; null if every call failed) and the number of distinct requests made."""
     answered = F.col("reply").isNotNull()
-    order = F.when(answered, F.struct("attempt", "requested_at", "request_id"))
+    order = F.when(answered, F.struct("attempt", "request_id"))
     return (distinct_requests(replies)
             .groupBy("review_id", "chunk_idx")
             .agg(F.max_by(F.when(answered, F.col("reply")), order).alias("answer"),

@@ -23,7 +23,7 @@ def verbalize(df: DataFrame, rating: str = "rating", helpful: str = "helpful",
     when ``helpful`` is non-empty; ``body = clean(review_text)``.  Null text
     counts as ''; neither column is null.
     """
-    stars = F.coalesce(F.col(rating).cast("long").cast("string"), F.lit(""))
+    stars = F.coalesce(F.col(rating).try_cast("long").cast("string"), F.lit(""))
     votes = blank_if_null(helpful)
     votes = F.when(F.length(votes) > 0, F.concat(F.lit("deemed helpful by "), votes)).otherwise(F.lit(""))
     header = F.concat(F.lit("user rating "), stars, F.lit(". "), votes, F.lit(". "), blank_if_null(title))

@@ -4,10 +4,10 @@ WITH pf AS (
 WITH h AS (
     SELECT review_id, rating, helpful, trim(helpful, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t FROM product_reviews
 ), hv AS (
-    SELECT *, CASE WHEN regexp_matches(t, '^(\d+) *of *(\d+)$')
-                   THEN TRY_CAST(regexp_extract(t, '^(\d+) *of *(\d+)$', 1) AS BIGINT) END AS a0,
-              CASE WHEN regexp_matches(t, '^(\d+) *of *(\d+)$')
-                   THEN TRY_CAST(regexp_extract(t, '^(\d+) *of *(\d+)$', 2) AS BIGINT) END AS b0
+    SELECT *, CASE WHEN regexp_matches(t, '^([+-]?\d+) *of *([+-]?\d+)$')
+                   THEN TRY_CAST(regexp_extract(t, '^([+-]?\d+) *of *([+-]?\d+)$', 1) AS BIGINT) END AS a0,
+              CASE WHEN regexp_matches(t, '^([+-]?\d+) *of *([+-]?\d+)$')
+                   THEN TRY_CAST(regexp_extract(t, '^([+-]?\d+) *of *([+-]?\d+)$', 2) AS BIGINT) END AS b0
     FROM h
 ), hp AS (
     SELECT *, CASE WHEN a0 IS NOT NULL AND b0 > 0 THEN a0 END AS a,

@@ -2,7 +2,7 @@
 WITH d AS (SELECT DISTINCT * FROM llm_replies),
 r AS (
     SELECT *, row_number() OVER (PARTITION BY review_id, chunk_idx
-                                 ORDER BY attempt DESC, requested_at DESC, request_id DESC) AS rn
+                                 ORDER BY attempt DESC, request_id DESC) AS rn
     FROM d WHERE reply IS NOT NULL
 ), chunks AS (SELECT DISTINCT review_id, chunk_idx FROM d),
 lab AS (

@@ -17,7 +17,8 @@ ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0", "a
 
 class ReviewFields(HTMLParser):
     """Direct children of <review> with their text; inner tags dropped, the
-    six entities decoded and any other entity kept as written."""
+    six entities decoded and any other entity kept as written.  A child that
+    is never closed doesn't count."""
 
     def __init__(self):
         super().__init__(convert_charrefs=False)
@@ -42,7 +43,9 @@ class ReviewFields(HTMLParser):
             while self.stack:
                 top = self.stack.pop()
                 if len(self.stack) == 1 and top == self.name:
-                    self._close_field()
+                    if top == tag:
+                        self._close_field()
+                    self.name, self.parts = None, []
                 if top == tag:
                     break
 
@@ -56,10 +59,6 @@ class ReviewFields(HTMLParser):
     def handle_charref(self, name):
         self.handle_data(f"&#{name};")
 
-    def close(self):
-        super().close()
-        self._close_field()
-
 
 def letters_and_marks(text: str) -> str:
     """Lower-case letters, digits and ``.?!``; all else separates words, runs of dots are one."""
@@ -78,7 +77,7 @@ def python_fields(record: str, mode: str) -> dict[str, str]:
     out = {}
     for k, v in parser.fields.items():
         if mode == "strip":
-            v = v.strip(" \t\n\r\x0b\x0c")
+            v = v.strip()
         elif mode == "clean":
             v = letters_and_marks(v)
         out[k] = v
