@@ -9,6 +9,7 @@ may retry a task, so calls are at-least-once: store the output (see
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -83,6 +84,19 @@ class LexiconChatClient:
         return f"{'positive' if p > n else 'negative'}, {confidence:.2f}"
 
 
+class WeightChatClient:
+    """An offline stand-in for a chat model: replies 'positive' when the word
+    weights of the review in the prompt add up to more than 0, else 'negative'."""
+
+    def __init__(self, weights: dict[str, float]):
+        self.weights = weights
+
+    def __call__(self, messages: list[dict]) -> str:
+        review = messages[-1]["content"].split("Review: ", 1)[-1].rsplit(". What is the sentiment?", 1)[0]
+        total = sum(self.weights.get(w, 0.0) for w in re.findall("[a-z]+", review.lower()))
+        return "positive" if total > 0 else "negative"
+
+
 def score_incrementally(prompts: DataFrame, store_path: str,
                         make_client: Callable[[], Callable[[list[dict]], str]],
                         keys: tuple[str, ...] = ("review_id", "chunk_idx"),

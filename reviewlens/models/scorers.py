@@ -1,6 +1,8 @@
 """Pretrained text scorers applied in batch: ``(label, score)`` per text.
 
-Two kinds of scorer share one interface, ``scorer.score(df, col)``:
+Three kinds of scorer share one interface, ``scorer.score(df, col)``:
+
+* :class:`WeightScorer` adds up stored word weights.
 
 * :class:`LexiconScorer` counts hits in two word lists with JVM expressions.
   It needs no model weights and serves as an offline baseline.
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from reviewlens.functions import blank_if_null, word_tokens
+from reviewlens.operators.lookup import lookup_words
 from reviewlens.session import ship_package
 
 # Baseline sentiment word lists: common English words of praise and complaint.
@@ -66,6 +70,30 @@ def _word_pattern(words) -> str:
     return f"(?<![a-z])(?:{'|'.join(alternatives) or '(?!)'})(?![a-z])"
 
 
+class WeightScorer:
+    """``POSITIVE`` when the weights of a text's words add up to more than 0,
+    else ``NEGATIVE``; score ``1 / (1 + exp(-|sum|))``, the confidence in the
+    chosen label.
+
+    ``weights`` has unique ``word`` (lower-case letters) and ``weight``; words
+    that it lacks count 0.  ``keys`` tell the scored rows apart.
+    """
+
+    def __init__(self, weights: DataFrame, keys: Sequence[str] = ("review_id", "chunk_idx")):
+        self.weights = weights
+        self.keys = keys
+
+    def score(self, df: DataFrame, col: str, label: str = "label", score: str = "score") -> DataFrame:
+        words = df.withColumns({"_words": word_tokens(F.lower(blank_if_null(col))), "_row": F.struct(*self.keys)})
+        known = lookup_words(words, "_words", self.weights, "word", "weight", out="_weights",
+                             keep_unknown=False, row_key="_row")
+        total = F.aggregate("_weights", F.lit(0.0), lambda a, w: a + w)
+        return (known.withColumn("_total", total)
+                     .withColumn(label, F.when(F.col("_total") > 0, "POSITIVE").otherwise("NEGATIVE"))
+                     .withColumn(score, 1 / (1 + F.exp(-F.abs("_total"))))
+                     .drop("_words", "_row", "_weights", "_total"))
+
+
 class BatchScorer:
     """Scores texts with a model loaded once per Python worker.
 

@@ -93,6 +93,14 @@ def train_sequence_classifier(spark: SparkSession, root: str, seed: int = SEED,
     return model.transform(r.filter("is_test")).select(*OUTPUT)
 
 
+def rating_leak_check(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """How much of the word-order model's accuracy comes from the star rating,
+    which may give the label away: held-out accuracy without and with it."""
+    r = reviews(spark, root).select("review_id", "title", "review_text", "rating", polarity("sentiment").alias("label"))
+    results = SequenceSentimentModel.compare_with_input(_split(r, 0.2, seed), lexicon(spark, root), "rating")
+    return spark.createDataFrame(results, "with_rating boolean, test_rows bigint, accuracy double, majority double")
+
+
 def train_vector_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Logistic regression on the stored title and body vectors (768 values,
     rating left out); predicts 30% held out."""

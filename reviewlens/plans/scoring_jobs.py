@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import polarity
-from reviewlens.models.language import LexiconChatClient, llm_label
-from reviewlens.models.scorers import LexiconScorer, score_text
+from reviewlens.models.language import LexiconChatClient, WeightChatClient, llm_label, score_incrementally
+from reviewlens.models.scorers import WeightScorer, score_text
 from reviewlens.operators import evaluate, replies, text, training
 from reviewlens.plans.text_jobs import chunk_text_12500, chunk_text_450, reviews, verbalized
-from reviewlens.session import read_table
+from reviewlens.session import read_table, storage_path
+from reviewlens.sources import review_tree
 
 
 def chunk_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +23,11 @@ def llm_replies(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "llm_replies")
 
 
+def stored_scorer(spark: SparkSession, root: str, keys: tuple[str, ...] = ("review_id", "chunk_idx")) -> WeightScorer:
+    """The small pretrained scorer whose word weights are stored with the tables."""
+    return WeightScorer(read_table(spark, root, "word_weights"), keys)
+
+
 def vote_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Majority label and mean confidence per review from stored chunk scores."""
     return evaluate.vote_chunks(chunk_scores(spark, root))
@@ -68,10 +74,10 @@ def score_chunks_pretrained(spark: SparkSession, root: str, scorer=None) -> Data
     """A label and confidence for every 450-character chunk.
 
     ``scorer`` is any object with ``score(df, col)`` (see
-    ``models.scorers``); the word-list baseline is used when none is given.
+    ``models.scorers``); the stored word weights are used when none is given.
     """
     chunks = chunk_text_450(spark, root)
-    scored = score_text(chunks, "chunk", scorer or LexiconScorer())
+    scored = score_text(chunks, "chunk", scorer or stored_scorer(spark, root))
     return scored.select("review_id", "chunk_idx", "label", "score")
 
 
@@ -112,21 +118,93 @@ def training_best_loss(spark: SparkSession, root: str, every: int = 100) -> Data
     return training.best_loss_so_far(read_table(spark, root, "training_log"), every)
 
 
-
-def scorer_vote_evaluation(spark: SparkSession, root: str, scorer=None) -> DataFrame:
-    """How well a pretrained scorer classifies long reviews: every review is
-    verbalized, cut into 450-character chunks, each chunk scored, the chunk
-    labels voted per review and compared with the true label.  Returns the
-    confusion matrix (long form) with the overall accuracy on every row.
+def scorer_votes(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """``review_id, label, prediction``: every review verbalized, cut into
+    450-character chunks, each chunk scored, the chunk labels voted per review.
 
     The true label travels with the chunks of its review, so the vote and the
     label come from one pass over the review table with no join.
     """
-    r = reviews(spark, root)
-    v = text.verbalize(r).select("review_id", "header", "body", polarity("sentiment").alias("_truth"))
+    v = text.verbalize(reviews(spark, root)).select("review_id", "header", "body", polarity("sentiment").alias("_truth"))
     chunks = text.chunk_text(v, "body", 450, header="header", keys=("review_id", "_truth"))
-    scored = score_text(chunks, "chunk", scorer or LexiconScorer())
-    votes = scored.groupBy("review_id").agg(
+    scored = score_text(chunks, "chunk", scorer or stored_scorer(spark, root))
+    return scored.groupBy("review_id").agg(
         F.first("_truth").alias("label"),
         F.bround(F.avg(evaluate.positive_flag("label").cast("double")), 0).cast("int").alias("prediction"))
-    return evaluate.confusion_with_accuracy(votes)
+
+
+def scorer_vote_evaluation(spark: SparkSession, root: str, scorer=None) -> DataFrame:
+    """How well a pretrained scorer classifies long reviews: the confusion matrix
+    (long form) of its votes, with the overall accuracy on every row."""
+    return evaluate.confusion_with_accuracy(scorer_votes(spark, root, scorer))
+
+
+def compare_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """Which way of scoring classifies reviews best: accuracy of the stored
+    chunk scores, the language-model replies and the word weights, each on all
+    reviews that it scored and on those that all three scored."""
+    names = ("pretrained", "llm", "words")
+    votes = scorer_votes(spark, root).withColumnRenamed("prediction", "words")
+    for name, others in (("pretrained", evaluate.vote_chunks(chunk_scores(spark, root))),
+                         ("llm", replies.vote_replies(llm_replies(spark, root)))):
+        votes = votes.join(others.select("review_id", F.col("prediction").alias(name)), "review_id", "left")
+    shared = F.lit(True)
+    for name in names:
+        shared &= F.col(name).isNotNull()
+    sums = votes.agg(F.count_if(shared).alias("shared"), *[F.struct(
+        F.lit(name).alias("scorer"), F.count(name).alias("n"), F.count_if(F.col(name) == F.col("label")).alias("right"),
+        F.count_if(shared & (F.col(name) == F.col("label"))).alias("shared_right")).alias(name) for name in names])
+    return sums.select("shared", F.inline(F.array(*names))).select(
+        "scorer", F.col("n").alias("reviews"), F.try_divide("right", "n").alias("accuracy"),
+        F.col("shared").alias("shared_reviews"), F.try_divide("shared_right", "shared").alias("shared_accuracy"))
+
+
+def label_unlabeled_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """A sentiment for every unlabeled review record: verbalized, cut and scored
+    as the labeled reviews are when the pretrained scorer is evaluated."""
+    records = read_table(spark, root, "review_records")
+    r = text.verbalize(review_tree.ingest_review_tree(records, files=review_tree.UNLABELED_FILE))
+    chunks = text.chunk_text(r, "body", 450, header="header", keys=("record_id", "category"))
+    scored = score_text(chunks, "chunk", stored_scorer(spark, root, ("record_id", "chunk_idx")))
+    votes = scored.groupBy("record_id").agg(
+        F.first("category").alias("category"), F.count("*").alias("chunks"), F.avg("score").alias("score"),
+        F.bround(F.avg(evaluate.positive_flag("label").cast("double")), 0).alias("positive"))
+    return votes.select("record_id", "category", "chunks",
+                        F.when(F.col("positive") == 1, "positive").otherwise("negative").alias("sentiment"), "score")
+
+
+MOST_WEIGHTS = 1_000_000
+"""Word weights that a stand-in language model may hold in memory."""
+
+
+def finish_llm_scoring(spark: SparkSession, root: str, location: str | None = None, make_client=None) -> DataFrame:
+    """Finish an interrupted language-model scoring of all reviews.
+
+    Only chunks without a saved reply are sent; their raw replies and errors
+    are saved in batches under ``location``, where a run that was stopped goes
+    on.  Returns per review its ``chunks``, how many were ``sent`` in this run
+    and the voted ``prediction``; a chunk whose call failed counts 0 until a
+    later run gets an answer.  Without ``make_client`` the word weights answer.
+    """
+    if make_client is None:
+        weights = read_table(spark, root, "word_weights").limit(MOST_WEIGHTS + 1).collect()
+        if len(weights) > MOST_WEIGHTS:
+            raise ValueError(f"more than {MOST_WEIGHTS} word weights")
+        known = dict(map(tuple, weights))
+
+        def make_client():
+            return WeightChatClient(known)
+
+    keys = ["review_id", "chunk_idx"]
+    chunks = chunk_text_12500(spark, root)
+    saved = replies.chunk_answers(llm_replies(spark, root)).where("answer is not null").select(*keys, "answer")
+    started = spark.sql("select unix_micros(current_timestamp())").first()[0]
+    new = score_incrementally(text.build_prompts(chunks.join(saved, keys, "left_anti")),
+                              location or storage_path(spark, "llm_replies", unique=True), make_client)
+    sent = new.groupBy(*keys).agg(F.max_by("reply", F.when(F.col("reply").isNotNull(), F.col("attempt"))).alias("reply"),
+                                  F.count_if(F.unix_micros("requested_at") >= started).alias("sent"))
+    answered = chunks.select(*keys).join(saved, keys, "left").join(sent, keys, "left")
+    flag = F.coalesce(replies.reply_label(F.coalesce("answer", "reply")), F.lit(0))
+    return answered.groupBy("review_id").agg(
+        F.count("*").alias("chunks"), F.sum(F.coalesce("sent", F.lit(0))).alias("sent"),
+        F.bround(F.avg(flag.cast("double")), 0).cast("int").alias("prediction"))

@@ -22,6 +22,7 @@ from reviewlens.functions import (
 from reviewlens.functions.markup import CHILD_PATTERN
 
 LABELED_FILE = r"/(positive|negative)\.review$"
+UNLABELED_FILE = r"/unlabeled\.review$"
 # Fields of the typed review table, in column order.
 REVIEW_FIELDS = ("unique_id", "asin", "rating", "helpful", "date", "title", "review_text", "reviewer")
 
@@ -43,15 +44,16 @@ def read_review_files(spark: SparkSession, root: str, glob: str = "*.review") ->
                .select("file_path", F.concat(F.lit("<review>"), record).alias("record")))
 
 
-def scan_reviews(records: DataFrame) -> DataFrame:
-    """Labeled records only, with category and sentiment from the path.
+def scan_reviews(records: DataFrame, files: str = LABELED_FILE) -> DataFrame:
+    """Records of matching files only, with category and sentiment from the path.
 
-    Keeps rows whose file is ``positive.review`` or ``negative.review`` and
-    whose record holds ``<review>``.  ``category`` is the directory just above
-    the file; ``sentiment`` is the file name before its first dot.
+    Keeps rows whose file is ``positive.review`` or ``negative.review``, or
+    matches another pattern, and whose record holds ``<review>``.  ``category``
+    is the directory just above the file; ``sentiment`` is the file name before
+    its first dot.
     """
     path = F.col("file_path")
-    return (records.filter(path.rlike(LABELED_FILE) & F.col("record").contains("<review>"))
+    return (records.filter(path.rlike(files) & F.col("record").contains("<review>"))
                    .withColumn("category", F.regexp_extract(path, r"([^/]*)/[^/]*$", 1))
                    .withColumn("sentiment", F.regexp_extract(path, r"([^/.]*)[^/]*$", 1)))
 
@@ -102,15 +104,15 @@ def widen_fields(df: DataFrame, fields: str = "fields", keys: tuple[str, ...] =
     return df.select(*keys, *[F.try_element_at(F.col(fields), F.lit(n)).alias(n) for n in names])
 
 
-def ingest_review_tree(records: DataFrame, keys: tuple[str, ...] = ("record_id",)) -> DataFrame:
+def ingest_review_tree(records: DataFrame, keys: tuple[str, ...] = ("record_id",),
+                       files: str = LABELED_FILE) -> DataFrame:
     """The typed review table from raw records (``file_path``, ``record``).
 
     Category and sentiment come from the path and are never overridden by a
     child of the same name; ``rating`` is numeric (null if not); ``complete``
     is false for records cut off before ``</review>``.
     """
-    labeled = scan_reviews(records)
-    parsed = parse_fields(labeled, "record", "strip", "_f")
+    parsed = parse_fields(scan_reviews(records, files), "record", "strip", "_f")
     cols = []
     for name in REVIEW_FIELDS:
         v = F.try_element_at(F.col("_f"), F.lit(name))
