@@ -126,7 +126,8 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
     pivot table and then the bits decide.  Where more than ``CROWD`` share two
     blocks, pairs would grow with the square of their number: these
     fingerprints are linked to all values half of ``distance`` away instead,
-    through which any two close ones are connected (for a distance up to 2).
+    through which any two close ones are connected (for a distance of 2; for 1,
+    they are linked to the values one bit away that occur).
     """
     width = -(-64 // (distance + 2))
     blocks = [((1 << min(width, 64 - at)) - 1) << at for at in range(0, 64, width)]
@@ -145,8 +146,11 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
         same &= test
     pairs = a.join(b, same).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
     crowded = met.where(F.col("n") > CROWD).select(value).distinct() if distance <= 2 else met.select(value).limit(0)
-    return pairs.union(crowded.select(value.alias("a"), F.explode(F.array(
-        *[value.bitwiseXOR(F.lit(signed(1 << i))) for i in range(64)])).alias("b")))
+    nearby = crowded.select(value.alias("a"), F.explode(F.array(
+        *[value.bitwiseXOR(F.lit(signed(1 << i))) for i in range(64)])).alias("b"))
+    if distance < 2:
+        nearby = nearby.join(prints.select(value.alias("b")), "b", "left_semi").select("a", "b")
+    return pairs.union(nearby)
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 3, distance: int = 2, column: str = "text") -> DataFrame:

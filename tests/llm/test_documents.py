@@ -118,6 +118,13 @@ def test_near_duplicate_groups_equal_all_pairs(docs, texts, monkeypatch, crowd):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_one_bit_links_in_a_crowd_need_a_fingerprint_that_occurs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 1)
+    prints = spark.createDataFrame([(1,), (2,), (12,), (13,)], "fingerprint long")
+    links = near_duplicates.link_fingerprints(prints, distance=1).collect()
+    assert {frozenset(link) for link in links} == {frozenset((12, 13))}
+
+
 def test_benchmark_passages_equal_a_scan(spark, docs, texts):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate({c: c + 32 for c in range(65, 91)}))
     items = {"a": texts[20], "b": "ONE", "c": "the of", "d": None, "e": "", None: texts[31]}
