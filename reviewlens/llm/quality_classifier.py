@@ -2,7 +2,7 @@
 
 One view is the text's content: how often pairs of characters occur, and how
 far the text compresses.  The other is metadata: language, source and layout.
-Each view has a classifier of its own; in every round, each gives the other the
+Each view has a classifier of its own; in every round, each gives the other all
 unlabelled documents of which it is confident.  A last fit on labelled
 documents that neither has seen calibrates both and weighs them.
 """
@@ -21,17 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import add_columns
-from reviewlens.llm.components import stored
 from reviewlens.llm.labelled import labelled_sample
+from reviewlens.session import storage_path
 
 MOST_LABELLED = 5_000
 """Labelled documents that the classifiers are fitted on."""
 
-MOST_UNLABELLED = 5_000
-"""About as many other documents take part in the exchange of labels."""
-
-FIT_TASKS = 4
-"""Tasks of each pass over the sample, which is small and read often."""
+FIT_TASKS, ROWS_A_TASK = 4, 20_000
+"""Least tasks of each pass over the views, which are read often, and rows for each task of a larger one."""
 
 ROUNDS = 2
 CONFIDENT = 0.95
@@ -92,6 +89,14 @@ def with_odds(rows: DataFrame, model: LogisticRegressionModel, name: str) -> Dat
     return model.transform(rows).withColumn(name, odds).select(*rows.columns, name)
 
 
+def with_confident(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """The labelled ``rows``, and all others of which ``model`` is confident with the label it gives them."""
+    sure = F.abs("log_odds") > math.log(CONFIDENT / (1 - CONFIDENT))
+    return with_odds(rows, model, "log_odds").where(F.col("label").isNotNull() | sure).withColumns({
+        "weight": F.when(F.col("label").isNull(), 0.3).otherwise(F.col("weight")),
+        "label": F.coalesce("label", (F.col("log_odds") > 0).cast("int"))}).drop("log_odds")
+
+
 def weights(model: LogisticRegressionModel) -> np.ndarray:
     return np.append(model.coefficients.toArray(), model.intercept)
 
@@ -102,33 +107,33 @@ def train(docs: DataFrame, labels: DataFrame, column: str = "text") -> Classifie
     None if the labels don't show both good and poor documents.
     """
     known = labelled_sample(docs, labels, "quality", MOST_LABELLED)
-    share = max(1, docs.count() // MOST_UNLABELLED)
-    others = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-              .join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int")))
+    if known.select(F.expr(HELD_BACK), "label").distinct().count() < 4:
+        return None
+    others = (docs.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+              .withColumn("label", F.lit(None).cast("int")))
 
     def start():
-        return lambda rows: [list(view) for view in views(rows, column)]
-
-    seen = add_columns(known.unionByName(others), "content array<double>, metadata array<double>", column, start)
-    sample = stored(seen.select("label", array_to_vector("content").alias("content"), array_to_vector("metadata").alias(
-        "metadata"), F.expr(HELD_BACK).alias("held_back"), F.lit(1.0).alias("weight")).coalesce(FIT_TASKS))
-    labelled = sample.where("label is not null")
-    if labelled.select("held_back", "label").distinct().count() < 4:
-        return None
-    fitted, pool = labelled.where("not held_back").cache(), sample.where("label is null").cache()
+        return lambda rows: [list(view.astype(np.float32)) for view in views(rows, column)]
+
+    seen = add_columns(known.unionByName(others), "content array<float>, metadata array<float>", column, start)
+    path = storage_path(docs.sparkSession, "views", unique=True)
+    seen.select("label", "content", "metadata", F.expr(HELD_BACK).alias("held_back")).write.parquet(path)
+    sample = docs.sparkSession.read.parquet(path)
+    tasks = max(FIT_TASKS, sample.count() // ROWS_A_TASK)
+    sample = sample.withColumns({v: array_to_vector(v) for v in ("content", "metadata")} | {"weight": F.lit(1.0)}).coalesce(tasks)
+    labelled = sample.where("label is not null").coalesce(FIT_TASKS).cache()
+    learners = sample.where("label is null or not held_back")
     models: dict[str, LogisticRegressionModel] = {}
-    given = {"content": fitted.limit(0), "metadata": fitted.limit(0)}
+    given = dict.fromkeys(("content", "metadata"), labelled.where("not held_back"))
     for _ in range(ROUNDS):
         for view, other in (("content", "metadata"), ("metadata", "content")):
-            models[view] = fit(fitted.unionByName(given[view]).coalesce(FIT_TASKS), view)
-            sure = with_odds(pool, models[view], "log_odds").where(F.abs("log_odds") > math.log(CONFIDENT / (1 - CONFIDENT)))
-            given[other] = sure.withColumns({"label": (F.col("log_odds") > 0).cast("int"), "weight": F.lit(0.3)}).drop("log_odds")
+            models[view] = fit(given[view], view)
+            given[other] = with_confident(learners, models[view])
     judged = labelled.where("held_back")
     for view, model in models.items():
         judged = with_odds(judged, model, f"{view}_odds")
     both = fit(judged.withColumn("views", array_to_vector(F.array("content_odds", "metadata_odds"))), "views")
-    fitted.unpersist()
-    pool.unpersist()
+    labelled.unpersist()
     return Classifier(weights(models["content"]), weights(models["metadata"]), weights(both))
 
 

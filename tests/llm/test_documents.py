@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from reviewlens.llm import bpe, near_duplicates, toxicity
+from reviewlens.llm import bpe, near_duplicates, quality_classifier, toxicity
 from reviewlens.llm.decontamination import find_benchmark_items
 from reviewlens.llm.quality_classifier import classify_quality
 from reviewlens.llm.quality_rules import apply_quality_rules, measure_texts
@@ -218,6 +218,18 @@ def test_classifier_tells_junk_from_prose(spark):
     assert sum(r["kept"] == (r["doc_id"] % 3 > 0) for r in judged) >= 78
 
 
+def test_all_confident_documents_teach_the_classifier(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_classifier, "fit", lambda rows, view, fit=quality_classifier.fit: (
+        sizes.append(rows.count()), fit(rows, view))[1])
+    table = spark.range(15_000).selectExpr(  # invented prose, and rows of symbols
+        "id as doc_id", "if(id % 2 = 0, 'river stone under the maple', '%% | ## $$ | %%') as text", "'en' as lang",
+        "if(id % 2 = 0, 'book', 'dump') as source")
+    labelled = spark.createDataFrame([(i, int(i % 2 == 0)) for i in range(200)], "doc_id long, quality int")
+    assert classify_quality(table, labelled).where("kept <> (doc_id % 2 = 0)").count() == 0
+    assert sum(size >= 14_800 for size in sizes) == 3  # all but the first fit and the calibration
+
+
 def test_every_operator_takes_odd_rows_and_empty_tables(spark, docs, no_docs, labels):
     items = spark.createDataFrame([], "item_id long, text string")
     operators = {
