@@ -3,14 +3,16 @@
 The tree splits the documents at the weighted median of the metadata dimension
 in which they spread most, again and again, so a shard holds documents of
 similar language, source and length.  Medians come from histograms that Spark
-sums up and the driver narrows down; rows never meet in one place.
+sums up and the driver narrows down; rows never meet in one place.  Texts that
+would make the halves uneven get a shard first, and the tree fills up the rest.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from heapq import heapreplace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import stored
@@ -55,8 +57,23 @@ def named_place(name: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(name), 11) / float(1 << 53)
 
 
-def medians(groups: DataFrame, nodes: list[Node], place: Column) -> None:
-    """Set each node's cut so that its two halves get bytes in proportion to their shards."""
+def place_heavy(groups: list[Row], room: list[float]) -> list[tuple[int, int]]:
+    """The text hash and shard of the ``groups``, largest first, that fit in the emptiest shard.
+
+    Their bytes are taken from the ``room`` of their shards.
+    """
+    empty, placed = [(-bytes_, shard) for shard, bytes_ in enumerate(room)], []
+    for group in groups:
+        shard = empty[0][1]
+        if group["bytes"] <= room[shard]:
+            room[shard] -= group["bytes"]
+            heapreplace(empty, (-room[shard], shard))
+            placed.append((group["text_hash"], shard))
+    return placed
+
+
+def medians(groups: DataFrame, nodes: list[Node], place: Column, room: list[float]) -> None:
+    """Set each node's cut so that its two halves get bytes in proportion to the room in their shards."""
     bits = VALUE_BITS + TIE_BITS
     low, before = {n.first: 0 for n in nodes}, {n.first: 0 for n in nodes}
     total: dict[int, int] = {}
@@ -75,7 +92,8 @@ def medians(groups: DataFrame, nodes: list[Node], place: Column) -> None:
         for n in nodes:
             own = sorted((r["bin"], r["bytes"]) for r in bins if r["node"] == n.first)
             total.setdefault(n.first, sum(b for _, b in own))
-            wanted = total[n.first] * (n.shards // 2) / n.shards
+            free = room[n.first:n.first + n.shards]
+            wanted = total[n.first] * sum(free[:n.shards // 2]) / (sum(free) or 1)
             for at, weight in own:
                 if before[n.first] + weight >= wanted or at == own[-1][0]:
                     # At the last bit, the group at the median goes where it fits better.
@@ -87,9 +105,9 @@ def medians(groups: DataFrame, nodes: list[Node], place: Column) -> None:
         n.cut = low[n.first]
 
 
-def build_tree(groups: DataFrame, shards: int) -> Node:
-    """Split ``groups`` (bytes and a column for each dimension) until each leaf is one shard."""
-    root = Node(0, shards)
+def build_tree(groups: DataFrame, room: list[float]) -> Node:
+    """Split ``groups`` (bytes and a column for each dimension) until each leaf is one shard with its ``room``."""
+    root = Node(0, len(room))
     while open_ := [n for n in root.leaves() if n.shards > 1]:
         place = root.place()
         weight = F.col("bytes").cast("double")
@@ -99,7 +117,7 @@ def build_tree(groups: DataFrame, shards: int) -> Node:
         for n in open_:
             row = found.get(n.first)
             n.dimension = max(DIMENSIONS, key=lambda d: row[d]) if row else DIMENSIONS[0]
-        medians(groups, open_, place)
+        medians(groups, open_, place, room)
         for n in open_:
             half = n.shards // 2
             n.below, n.above = Node(n.first, half), Node(n.first + half, n.shards - half)
@@ -111,7 +129,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, column: str = "text") -> D
 
     Shards from 0 on get nearly the same sum of ``size``, the text's UTF-8
     bytes plus one (null counts as empty).  Equal texts share a shard, unless
-    they are more than a shard holds; then they are dealt out in parts.
+    no shard has room for all of them; then they are dealt out in parts.
     ``slot`` numbers a shard's rows from 0 without gaps, by bucket and id.  An
     empty table gives no rows; with few documents some shards may be empty.
     """
@@ -123,20 +141,24 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, column: str = "text") -> D
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     same = rows.groupBy("text_hash").agg(
         F.sum("size").alias("bytes"), F.min("language").alias("language"), F.min("origin").alias("origin"),
-        F.max("size").alias("size"))
-    # Copies that are more than a shard holds become parts of an eighth of one.
-    pieces = F.when(F.col("bytes") * shards > total, F.ceil(F.col("bytes") * shards * 8 / F.lit(total))).otherwise(1)
-    parts = same.withColumn("pieces", pieces.cast("int"))
+        F.max("size").alias("size"), F.count("*").alias("copies"))
+    # Copies of over an eighth of a shard are placed first; those that fit nowhere become parts of an eighth.
+    eighths = F.ceil(F.col("bytes") * shards * 8 / F.lit(max(total, 1)))
+    room = [total / shards] * shards
+    heavy = same.where(eighths > 1).select("text_hash", "bytes").orderBy(F.desc("bytes"), "text_hash").collect()
+    whole = docs.sparkSession.createDataFrame(place_heavy(heavy, room), "text_hash long, shard int")
+    parts = same.join(F.broadcast(whole), "text_hash", "left_anti").withColumn("pieces", F.least(eighths, "copies").cast("int"))
     groups = stored(parts.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).withColumn(
         "part", F.when(F.col("pieces") > 1, F.xxhash64("text_hash", "piece")).otherwise(F.col("text_hash"))).select(
         "text_hash", "piece", "pieces", (F.col("bytes") / F.col("pieces")).cast("long").alias("bytes"),
         coordinate(named_place("language")).alias("language"), coordinate(named_place("origin")).alias("origin"),
         coordinate(F.log(F.col("size").cast("double")) / 20).alias("length")))
-    tree = build_tree(groups, shards)
+    tree = build_tree(groups, room)
     placed = groups.select("text_hash", "piece", "pieces", tree.place().alias("shard"))
     few = placed.where("pieces = 1").select("text_hash", "shard")
     many = placed.where("pieces > 1").groupBy("text_hash").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("piece", "shard"))), lambda p: p["shard"]).alias("shards"))
+        F.transform(F.array_sort(F.collect_list(F.struct("piece", "shard"))), lambda p: p["shard"]).alias("shards")).union(
+        whole.select("text_hash", F.array("shard")))
     found = rows.join(few, "text_hash", "left").join(F.broadcast(many), "text_hash", "left").withColumn(
         "shard", F.coalesce("shard", F.get("shards", F.pmod(F.xxhash64("doc_id"), F.size("shards")).cast("int"))))
     buckets = 1 + count // (shards * ROWS_A_BUCKET) * 2

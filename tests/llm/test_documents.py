@@ -182,6 +182,16 @@ def test_shards_are_even_and_keep_copies_together(docs, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_shards_are_even_around_copies_of_nearly_a_shard(spark):
+    texts = ["x" * 99] * 90 + [f"{i:049d}" for i in range(110)] + [f"{i:0199d}" for i in range(27)]
+    table = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)],
+                                  "doc_id long, text string, lang string, source string")
+    rows = shard_by_bytes(table, 2).collect()
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in (0, 1)]
+    assert sum(sizes) == 19_900 and max(sizes) <= 10_150
+    assert len({r["shard"] for r in rows if r["doc_id"] < 90}) == 1
+
+
 def test_automaton_accepts_words_one_edit_away():
     known = toxicity.Automaton.of(["rotten", "foul*", "bad"])
     columns = known.columns()
