@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, decontamination, extraction, near_duplicates, quality_classifier, quality_rules, sharding, toxicity
+from reviewlens.llm import bpe, decontamination, exact_duplicates, extraction, filter_audit, near_duplicates, quality_classifier, quality_rules, sharding, toxicity
 from reviewlens.session import read_table
 
 
@@ -70,3 +70,13 @@ def classify_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The quality of every document and whether the classifier keeps it."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
     return quality_classifier.classify_quality(docs, read_table(spark, tables, "labels")).select("doc_id", "quality", "kept")
+
+
+def mark_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are copies of another one, apart from capitals A-Z, and which of them stays."""
+    return exact_duplicates.find_copies(read_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def audit_filters(spark: SparkSession, tables: str) -> DataFrame:
+    """What five document filters remove from each source, in every order of the filters."""
+    return filter_audit.audit_text_filters(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
