@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -15,13 +16,16 @@ from reviewlens.session import ship_package
 SLICE_BYTES = 2 << 20
 """Text bytes that a worker handles at once; a longer text comes alone."""
 
+SLICE_ROWS = 2_000
+"""Rows that a worker handles at once, however short their texts are."""
+
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in order, in slices of about ``limit`` text bytes."""
+    """The rows of ``batch`` in order, in slices of about ``limit`` text bytes and at most ``SLICE_ROWS`` rows."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
     start = held = 0
     for row, size in enumerate(sizes):
-        if held and held + size > limit:
+        if held and held + size > limit or row - start == SLICE_ROWS:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += size
@@ -29,6 +33,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         yield batch.slice(start)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system: an idle worker stays beside the next stage's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns named (in any case), so that they can be added anew."""
     taken = {n.lower() for n in names}
@@ -56,5 +68,7 @@ def add_columns(df: DataFrame, added: str, column: str,
                 values = [v if isinstance(v, pa.Array) else pa.array(v, t)
                           for v, t in zip(compute(part), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(i) for i in kept] + values, names=schema.names)
+        del compute
+        release_memory()
 
     return df.mapInArrow(run, schema)

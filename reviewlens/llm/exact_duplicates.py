@@ -28,6 +28,9 @@ from reviewlens.session import ship_package
 RANGE_ROWS = 1_000_000
 """Fingerprints that one merged filter is meant for."""
 
+MOST_SENT = 2_000_000
+"""Repeated fingerprints that are sent to all executors, at eight bytes each."""
+
 FILTERS = "range bigint, bits int, slots binary, occupied binary, ends binary, counters binary"
 
 
@@ -130,14 +133,16 @@ def merge_filters(filters: DataFrame) -> DataFrame:
 
 
 def repeated_fingerprints(filters: DataFrame) -> DataFrame:
-    """Every ``fingerprint`` that ``filters`` counted more than once."""
+    """Every ``fingerprint`` that ``filters`` counted more than once, with its ``count``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 prints, counts = QuotientFilter.from_row(*list(row.values())[1:]).content()
-                yield pa.RecordBatch.from_arrays([pa.array(prints[counts > 1].view(np.int64))], names=["fingerprint"])
+                many = counts > 1
+                yield pa.RecordBatch.from_arrays([pa.array(prints[many].view(np.int64)), pa.array(counts[many])],
+                                                 names=["fingerprint", "count"])
 
-    return filters.mapInArrow(read, "fingerprint bigint")
+    return filters.mapInArrow(read, "fingerprint bigint, count bigint")
 
 
 def find_copies(docs: DataFrame, column: str = "text", keep: str = "largest",
@@ -173,10 +178,14 @@ def find_copies(docs: DataFrame, column: str = "text", keep: str = "largest",
 
     light = stored(without(add_columns(docs, "fingerprint bigint, text_sha256 string", column, lambda: describe), column))
     total = light.count()
-    repeated = repeated_fingerprints(build_filters(light, 1 + total // RANGE_ROWS))
+    repeated = stored(repeated_fingerprints(build_filters(light, 1 + total // RANGE_ROWS)))
     texts = add_columns(docs.select("doc_id", column), "fingerprint bigint, folded string", column, lambda: expose)
     best = (F.max if keep == "largest" else F.min)("doc_id")
-    groups = (texts.join(repeated, "fingerprint", "left_semi").groupBy("fingerprint", "folded")
+    if repeated.count() <= MOST_SENT:  # texts stay where they are
+        candidates = texts.join(F.broadcast(repeated), "fingerprint", "left_semi")
+    else:
+        candidates = join_groups(texts, repeated, "fingerprint", "count", total).where("count is not null")
+    groups = (candidates.groupBy("fingerprint", "folded")
               .agg(best.alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
               .select(F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size"))
     marked = join_groups(without(light, "fingerprint", "keep_id", "group_size", "kept"), groups, "text_sha256", "group_size", total)

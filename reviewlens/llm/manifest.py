@@ -110,10 +110,11 @@ def build_manifest(docs: DataFrame, columns: list[str], group: str = "lang", key
     root.  An empty table has no rows and no root.
     """
     rows = docs.select(F.struct(F.col(group).alias("group")).alias("tree"), key, *carried, row_digest(*columns).alias("digest"))
-    leaves = stored(number_rows(rows, "tree", key, "digest").select(
+    leaves = stored(number_rows(stored(rows), "tree", key, "digest").select(
         "tree", "at", "n", F.struct("digest", key, *carried).alias("node")))
     levels, roots = grow(leaves)
-    whole = roots.select(F.lit(0).alias("tree"), F.struct(F.col("root").alias("digest"), F.col("tree").alias("group")).alias("node"), F.col("tree").alias("group"))
+    whole = roots.select(F.lit(0).alias("tree"), F.col("tree").alias("group"),
+                         F.struct(F.col("root").alias("digest"), F.col("tree").alias("group")).alias("node"))
     groups = stored(number_rows(whole, "tree", "group").select("tree", "at", "n", "node"))
     tops = prove(groups, grow(groups)[0]).select(
         F.col("node.group").alias("tree"), F.col("node.digest").alias("subroot"), F.col("proof").alias("top"),

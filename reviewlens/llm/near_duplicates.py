@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.batches import add_columns, without
 from reviewlens.llm.components import connected_components, stored
+from reviewlens.llm.grouped import join_groups
 
 PIVOTS = [(0x9E3779B97F4A7C15 * k ^ 0x5555555555555555 * (k % 2)) % (1 << 64) for k in range(1, 9)]
 """Reference fingerprints.  Eight distances of up to 64 fill one long value."""
@@ -161,13 +162,14 @@ def near_duplicate_groups(docs: DataFrame, size: int = 3, distance: int = 2, col
     smallest ``doc_id`` that links reach.  Repeated rows stay repeated.
     """
     prints = stored(add_fingerprints(docs.select("doc_id", column), size, column).select("doc_id", "fingerprint"))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     groups = connected_components(link_fingerprints(distinct, distance)).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(groups, "fingerprint")
     first = grouped.groupBy("component").agg(F.min("first").alias("least"))
     moved = grouped.join(first, "component").where("least < first").select("fingerprint", "least")
-    named = distinct.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component_id"))
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = distinct.join(moved, "fingerprint", "left").select(
+        "fingerprint", "n", F.coalesce("least", "first").alias("component_id"))
+    return join_groups(prints, named, "fingerprint", "n", prints.count()).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_first_of_groups(docs: DataFrame, size: int = 3, distance: int = 2, column: str = "text") -> DataFrame:

@@ -32,7 +32,8 @@ FIT_TASKS, ROWS_A_TASK = 4, 20_000
 
 ROUNDS = 2
 CONFIDENT = 0.95
-PAIRS = 512
+PAIR_BITS = 8
+PAIRS = 1 << PAIR_BITS
 NAMES = 32
 HELD_BACK = "pmod(xxhash64(doc_id, 'calibration'), 4) = 0"
 """The labelled documents that calibrate the two views."""
@@ -42,7 +43,7 @@ def content_view(texts: list[bytes]) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs, then the compressed share of the text."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts) + b"\0", np.uint8)
-    pairs = ((data[:-1].astype(np.uint32) * 256 + data[1:]) * np.uint32(2654435769)) >> np.uint32(23)
+    pairs = ((data[:-1].astype(np.uint32) * 256 + data[1:]) * np.uint32(2654435769)) >> np.uint32(32 - PAIR_BITS)
     at = np.repeat(np.arange(len(texts)) * PAIRS, sizes) + pairs
     counts = np.bincount(at, minlength=len(texts) * PAIRS).reshape(len(texts), PAIRS)
     packed = [len(zlib.compress(t, 1)) / (len(t) + 20) for t in texts]

@@ -27,7 +27,6 @@ from reviewlens.session import ship_package
 MOST_LABELLED = 10_000
 """Labelled documents that the lexicon and the weights are learned from."""
 
-MOST_TERMS = 60
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 """Lengths of word beginnings that may enter the lexicon, marked by a star."""
 
@@ -64,7 +63,7 @@ def term_counts(sample: DataFrame, column: str) -> DataFrame:
 
 
 def learn_lexicon(sample: DataFrame, column: str = "text") -> list[str]:
-    """The terms that tell toxic texts of ``sample`` best, at most ``MOST_TERMS``."""
+    """All terms that tell toxic texts of ``sample`` from clean ones, by ``LEAST_EVIDENCE``."""
     distinct = sample.dropDuplicates([column])  # copies are no further evidence
     totals = distinct.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     clean, toxic = (float(t or 0) for t in totals)
@@ -78,12 +77,11 @@ def learn_lexicon(sample: DataFrame, column: str = "text") -> list[str]:
     evidence = 2 * (part(F.col("toxic"), toxic / (clean + toxic)) + part(F.col("clean"), clean / (clean + toxic)))
     best = (term_counts(distinct, column).where(F.col("toxic") / toxic > 5 * F.col("clean") / clean)
             .withColumn("evidence", evidence).where(F.col("evidence") > LEAST_EVIDENCE)
-            .orderBy(F.desc("evidence"), F.endswith("term", F.lit("*")), F.desc(F.length("term")), "term")
-            .limit(20 * MOST_TERMS).collect())
+            .orderBy(F.desc("evidence"), F.endswith("term", F.lit("*")), F.desc(F.length("term")), "term").collect())
     lexicon: list[str] = []
     for row in best:  # of terms that begin alike, the best one says it all
         stem = row["term"].rstrip("*")
-        if len(lexicon) < MOST_TERMS and not any(
+        if not any(
                 t[-1] == "*" and stem.startswith(t[:-1]) or row["term"][-1] == "*" and t.startswith(stem) for t in lexicon):
             lexicon.append(row["term"])
     return lexicon

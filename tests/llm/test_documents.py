@@ -252,3 +252,12 @@ def test_every_operator_takes_odd_rows_and_empty_tables(spark, docs, no_docs, la
         twice = operator(docs.union(docs.where("doc_id < 5")))
         assert twice.count() == docs.count() + 5, name
         assert len({c.lower() for c in twice.columns}) == len(twice.columns), name
+
+
+def test_every_term_with_enough_evidence_enters_the_lexicon(spark):
+    rng = random.Random(8)
+    insults = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(90)]  # invented
+    rows = [(" ".join([*WORDS, *insults[i % 9 * 10:i % 9 * 10 + 10], str(i)]), 1) for i in range(180)]
+    rows += [(" ".join([*WORDS, str(i)]), 0) for i in range(200, 380)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert all(any(word.startswith(term.rstrip("*")) for term in lexicon) for word in insults) and len(lexicon) > 60
