@@ -1,7 +1,8 @@
 """Labelling prompts with a language-model client, as a batch job.
 
-Prompts are sent from ``mapInPandas``: one client per partition, so the
-number of partitions caps the concurrency against the service.  A failed call
+Prompts are sent from ``mapInPandas``: one client per partition with a bounded
+number of calls in flight, as a call mostly waits.  Tasks that run at once,
+times that bound, cap the load on the service.  A failed call
 yields a null reply and its error text instead of stopping the job.  Spark
 may retry a task, so calls are at-least-once: store the output (see
 ``store.append_results``) before using it twice.
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,11 +26,13 @@ from reviewlens.sources.store import append_results, stored_or_empty
 
 def llm_label(prompts: DataFrame, make_client: Callable[[], Callable[[list[dict]], str]],
               keys: tuple[str, ...] = ("review_id", "chunk_idx"), content: str = "content",
-              role: str = "role", on_error: str = "null", partitions: int | None = None) -> DataFrame:
+              role: str = "role", on_error: str = "null", partitions: int | None = None,
+              in_flight: int = 8) -> DataFrame:
     """Send each prompt as one message; return keys, ``reply``, ``error``, ``label``.
 
     ``make_client()`` is called once per partition and returns a function
-    taking a list of chat messages and returning the reply text.  With
+    taking a list of chat messages and returning the reply text; up to
+    ``in_flight`` threads call it at once.  With
     ``on_error='negative'`` a failed call counts as label 0, as in the
     original scripts; by default its label is null.
     """
@@ -40,19 +44,17 @@ def llm_label(prompts: DataFrame, make_client: Callable[[], Callable[[list[dict]
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = make_client()
-        for batch in batches:
-            replies, errors = [], []
-            for r, c in zip(batch[role], batch[content]):
-                try:
-                    replies.append(client([{"role": r, "content": c}]))
-                    errors.append(None)
-                except Exception as exc:  # a failed call is recorded, not raised
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            out = batch[list(keys)].copy()
-            out["reply"] = replies
-            out["error"] = errors
-            yield out
+
+        def ask(speaker: str, text: str) -> tuple[str | None, str | None]:
+            try:
+                return client([{"role": speaker, "content": text}]), None
+            except Exception as exc:  # a failed call is recorded, not raised
+                return None, f"{type(exc).__name__}: {exc}"
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for batch in batches:
+                answers = list(pool.map(ask, batch[role], batch[content]))
+                yield batch[list(keys)].assign(reply=[a[0] for a in answers], error=[a[1] for a in answers])
 
     ship_package(prompts.sparkSession)
     result = prompts.select(*keys, role, content).mapInPandas(call, schema)

@@ -8,6 +8,7 @@ words such as 'the', and the values are gathered back per row.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,6 +20,29 @@ from reviewlens.session import ship_package
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
+class WordIndex:
+    """Finds the places of words in a fixed list of distinct words.
+
+    The hash table is built at the first look-up and stays with the object, so
+    a broadcast index is built once in each worker, not for each batch.
+    """
+
+    def __init__(self, words: pa.Array):
+        self.words = words
+        self.table: pd.Index | None = None
+
+    def __getstate__(self) -> dict:
+        return {"words": self.words, "table": None}
+
+    def find(self, tokens: pa.Array) -> pa.Array:
+        """The place of each token, null for unknown ones; equal tokens are looked up once."""
+        if self.table is None:
+            self.table = pd.Index(self.words.to_numpy(zero_copy_only=False), dtype=object)
+        coded = tokens.dictionary_encode()
+        places = self.table.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(places, mask=places < 0).take(coded.indices)
+
+
 def lookup_words(df: DataFrame, tokens: str, table: DataFrame, key: str, value: str,
                  out: str, keep_unknown: bool, row_key: str,
                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -52,13 +76,13 @@ def _look_up_in_batches(df: DataFrame, tokens: str, lookup: DataFrame, out: str,
     ship_package(df.sparkSession)
     known = lookup.toArrow()
     sent = df.sparkSession.sparkContext.broadcast(
-        (known.column("_tok").combine_chunks(), known.column("_val").combine_chunks()))
+        (WordIndex(known.column("_tok").combine_chunks()), known.column("_val").combine_chunks()))
 
     @F.arrow_udf(returned)
     def look_up(rows: pa.Array) -> pa.Array:
         words, values = sent.value
         flat = rows.flatten()
-        found = values.take(pc.index_in(flat, value_set=words))
+        found = values.take(words.find(flat))
         if keep_unknown:
             found = pc.coalesce(found.cast(flat.type), flat)
         kept = pc.is_valid(found)

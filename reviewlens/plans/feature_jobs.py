@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import clean_sentence, join_text, polarity, space_tokens
 from reviewlens.models.compression import VectorCompressor
-from reviewlens.models.encoders import HashingEncoder, embed_text as encode
+from reviewlens.models.encoders import WordVectorEncoder, embed_text as encode
 from reviewlens.operators import features, prepare, text, vectors
 from reviewlens.operators.sampling import train_test_split
 from reviewlens.plans.text_jobs import lemmatize_words, lexicon, reviews, tokenize_index, tokenize_terms
@@ -55,17 +55,22 @@ def sequence_matrix(spark: SparkSession, root: str, num_words: int = NUM_WORDS,
                                                 polarity("sentiment").alias("label"))
 
 
-def embed_text(spark: SparkSession, root: str, dim: int = 384) -> DataFrame:
+def stored_encoder(spark: SparkSession, root: str) -> WordVectorEncoder:
+    """The small sentence encoder whose word vectors are stored beside the reviews."""
+    return WordVectorEncoder(read_table(spark, root, "word_vectors"))
+
+
+def embed_text(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     """Sentence vectors of title, body and the merged, lemmatized text.
 
-    The encoder here is the built-in hashing encoder; a pretrained encoder
-    can be passed to ``models.encoders.embed_text`` instead.
+    ``encoder`` is any object with ``encode(df, col, out)``, such as a
+    ``BatchEncoder`` around a pretrained network; the stored one by default.
     """
     r = reviews(spark, root).select("review_id", "title", "review_text")
     merged = r.withColumn("_clean", clean_sentence(join_text("title", "review_text", ". ")))
     merged = text.lemmatize_sentences(merged, "_clean", lexicon(spark, root), out="merged")
-    enc = HashingEncoder(dim)
-    out = encode(merged, {"title": "title_vec", "review_text": "review_vec", "merged": "merged_vec"}, enc)
+    out = encode(merged, {"title": "title_vec", "review_text": "review_vec", "merged": "merged_vec"},
+                 encoder or stored_encoder(spark, root))
     return out.select("review_id", "title_vec", "review_vec", "merged_vec")
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import clean_sentence, join_text, polarity
 from reviewlens.models.classifiers import predict, train_dense_classifier
-from reviewlens.models.encoders import HashingEncoder
 from reviewlens.models.text_models import SequenceSentimentModel, TfidfSentimentModel
 from reviewlens.operators import prepare, text, vectors
 from reviewlens.operators.evaluate import row_log_loss
 from reviewlens.operators.sampling import train_test_split
+from reviewlens.plans.feature_jobs import stored_encoder
 from reviewlens.plans.text_jobs import lexicon, reviews
 from reviewlens.session import read_table, stable_key, storage_path
 from reviewlens.sources import store
@@ -55,14 +55,14 @@ def train_merged_embedding_classifier(spark: SparkSession, root: str, encoder=No
     of the cleaned, lemmatized 'title. body'; predicts 30% held out.
 
     ``encoder`` is any object with ``encode(df, col, out)`` (see
-    ``models.encoders``); the hashing encoder is used when none is given.
+    ``models.encoders``); without one, the stored word vectors encode.
     The text is embedded before any text column is dropped.
     """
     r = _split(reviews(spark, root), 0.3, seed)
     prepared = prepare.prepare_text(r, fit_mask="is_train")
     merged = prepared.withColumn("_clean", clean_sentence(join_text("title", "review_text", ". ")))
     merged = text.lemmatize_sentences(merged, "_clean", lexicon(spark, root), out="_lemmas")
-    encoded = (encoder or HashingEncoder(384)).encode(merged, "_lemmas", "_vec")
+    encoded = (encoder or stored_encoder(spark, root)).encode(merged, "_lemmas", "_vec")
     rows = vectors.assemble_features(encoded, ["rating"], ["_vec"]) \
         .withColumn("_features", array_to_vector("features"))
     model = train_dense_classifier(rows.filter("is_train"), "_features", "label", (192, 96), seed, max_iter)
