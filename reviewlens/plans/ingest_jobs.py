@@ -44,19 +44,21 @@ def widen_fields(spark: SparkSession, root: str) -> DataFrame:
     return review_tree.widen_fields(parse_fields_strip(spark, root))
 
 
-def ingest_review_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The typed review table from raw records of labeled files."""
-    return review_tree.ingest_review_tree(records(spark, root))
+def ingest_review_tree(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """The typed review table from raw records of labeled files, written to ``location`` and read back."""
+    location = location or storage_path(spark, "review_tree", unique=True)
+    review_tree.ingest_review_tree(records(spark, root)).write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def cached_review_table(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
     """The typed review table, built once and stored; later runs load it.
 
-    The default location is named after the input folder, so distinct inputs
-    get distinct caches.
+    The default location is named after the files of the records and their
+    state, so changed data gets a new table.
     """
-    location = location or storage_path(spark, "review_table", stable_key(root))
-    return store.materialize(spark, location, lambda: ingest_review_tree(spark, root))
+    location = location or storage_path(spark, "review_table", stable_key(store.source_state(spark, f"{root}/review_records.parquet")))
+    return store.materialize(spark, location, lambda: review_tree.ingest_review_tree(records(spark, root)))
 
 
 def review_csv_roundtrip(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:

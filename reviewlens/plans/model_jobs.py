@@ -114,8 +114,10 @@ def train_vector_classifier(spark: SparkSession, root: str, seed: int = SEED) ->
 def sequence_model(spark: SparkSession, root: str, location: str | None = None) -> SequenceSentimentModel:
     """The word-order model fitted on every review, saved once and loaded by
     later jobs.  Each fit goes to a new version folder that counts once its
-    marker file exists; the first complete version is loaded."""
-    location = location or storage_path(spark, "models", "sequence_all", stable_key(root))
+    marker file exists; the first complete version is loaded.  Changed reviews or
+    lemmas get a new model."""
+    location = location or storage_path(spark, "models", "sequence_all", stable_key(
+        store.source_state(spark, f"{root}/product_reviews.parquet", f"{root}/lemma_lexicon.parquet")))
     version = store.complete_version(spark, location)
     if version is None:
         version = store.new_version(location)

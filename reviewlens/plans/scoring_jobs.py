@@ -3,16 +3,22 @@ and training logs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import polarity
-from reviewlens.models.language import LexiconChatClient, WeightChatClient, llm_label, score_incrementally
+from reviewlens.models.language import WeightChatClient, llm_label, score_incrementally
 from reviewlens.models.scorers import WeightScorer, score_text
 from reviewlens.operators import evaluate, replies, text, training
 from reviewlens.plans.text_jobs import chunk_text_12500, chunk_text_450, reviews, verbalized
 from reviewlens.session import read_table, storage_path
 from reviewlens.sources import review_tree
+from reviewlens.sources.store import stored_or_empty
+
+REPLY_STORE = "review_id bigint, chunk_idx int, attempt int, requested_at timestamp, reply string, error string"
+"""The replies that scoring runs append."""
 
 
 def chunk_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -99,18 +105,28 @@ def llm_vote_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.confusion_with_accuracy(aligned)
 
 
-def resume_llm_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Chunks still lacking a stored answer, with requests already made."""
+def resume_llm_scoring(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Chunks still lacking a stored answer, with requests already made.
+
+    With the ``location`` of :func:`finish_llm_scoring`, the replies that it
+    appended there count too.
+    """
     chunks = chunk_text_12500(spark, root).select("review_id", "chunk_idx")
-    return replies.pending_chunks(chunks, llm_replies(spark, root))
+    known = llm_replies(spark, root).select("request_id", "review_id", "chunk_idx", "attempt", "requested_at", "reply", "error")
+    if location:
+        added = stored_or_empty(spark, location, REPLY_STORE)
+        request = F.xxhash64("review_id", "chunk_idx", "attempt", "requested_at")  # a call has no id of its own
+        known = known.unionByName(added.withColumn("request_id", request).withColumn(
+            "requested_at", F.col("requested_at").cast("timestamp_ntz")))
+    return replies.pending_chunks(chunks, known)
 
 
 def llm_label_batch(spark: SparkSession, root: str, make_client=None, partitions: int | None = None) -> DataFrame:
     """Prompts of every chunk sent to a language model, replies turned into
     labels, failures recorded.  ``make_client`` builds a client per task;
-    without one the offline word-list client answers."""
+    without one the stored word weights answer."""
     prompts = text.build_prompts(chunk_text_12500(spark, root))
-    return llm_label(prompts, make_client or LexiconChatClient, partitions=partitions)
+    return llm_label(prompts, make_client or stored_client(spark, root), partitions=partitions)
 
 
 def training_best_loss(spark: SparkSession, root: str, every: int = 100) -> DataFrame:
@@ -177,6 +193,15 @@ MOST_WEIGHTS = 1_000_000
 """Word weights that a stand-in language model may hold in memory."""
 
 
+def stored_client(spark: SparkSession, root: str) -> Callable[[], WeightChatClient]:
+    """Makes clients of a stand-in language model that answers by the stored word weights."""
+    weights = read_table(spark, root, "word_weights").limit(MOST_WEIGHTS + 1).collect()
+    if len(weights) > MOST_WEIGHTS:
+        raise ValueError(f"more than {MOST_WEIGHTS} word weights")
+    known = dict(map(tuple, weights))
+    return lambda: WeightChatClient(known)
+
+
 def finish_llm_scoring(spark: SparkSession, root: str, location: str | None = None, make_client=None) -> DataFrame:
     """Finish an interrupted language-model scoring of all reviews.
 
@@ -186,21 +211,13 @@ def finish_llm_scoring(spark: SparkSession, root: str, location: str | None = No
     and the voted ``prediction``; a chunk whose call failed counts 0 until a
     later run gets an answer.  Without ``make_client`` the word weights answer.
     """
-    if make_client is None:
-        weights = read_table(spark, root, "word_weights").limit(MOST_WEIGHTS + 1).collect()
-        if len(weights) > MOST_WEIGHTS:
-            raise ValueError(f"more than {MOST_WEIGHTS} word weights")
-        known = dict(map(tuple, weights))
-
-        def make_client():
-            return WeightChatClient(known)
-
     keys = ["review_id", "chunk_idx"]
     chunks = chunk_text_12500(spark, root)
     saved = replies.chunk_answers(llm_replies(spark, root)).where("answer is not null").select(*keys, "answer")
     started = spark.sql("select unix_micros(current_timestamp())").first()[0]
     new = score_incrementally(text.build_prompts(chunks.join(saved, keys, "left_anti")),
-                              location or storage_path(spark, "llm_replies", unique=True), make_client)
+                              location or storage_path(spark, "llm_replies", unique=True),
+                              make_client or stored_client(spark, root))
     sent = new.groupBy(*keys).agg(F.max_by("reply", F.when(F.col("reply").isNotNull(), F.col("attempt"))).alias("reply"),
                                   F.count_if(F.unix_micros("requested_at") >= started).alias("sent"))
     answered = chunks.select(*keys).join(saved, keys, "left").join(sent, keys, "left")

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.models.scorers import LexiconScorer
 from reviewlens.plans.model_jobs import sequence_model
+from reviewlens.plans.scoring_jobs import stored_scorer
 from reviewlens.session import storage_path, zoned_timestamps
 from reviewlens.streaming import chat
 
@@ -60,10 +60,10 @@ def chat_stream_sentiment(spark: SparkSession, root: str, source: str | None = N
 def chat_stream_chunk_vote(spark: SparkSession, root: str, source: str | None = None, sink: str | None = None,
                            checkpoint: str | None = None, scorer=None) -> DataFrame:
     """Each distinct message scored chunk by chunk by a pretrained scorer and
-    voted into one label (the word-list baseline when no scorer is given)."""
+    voted into one label (by the stored word weights when no scorer is given)."""
     sink, checkpoint = _places(spark, "chat_chunk_vote", sink, checkpoint)
     stream = chat.distinct_messages(chat.read_messages(spark, _source(root, source)))
-    chat.write_batches(stream, chat.vote_message_chunks(scorer or LexiconScorer()), sink,
+    chat.write_batches(stream, chat.vote_message_chunks(scorer or stored_scorer(spark, root, ("message_id", "chunk_idx"))), sink,
                        checkpoint).awaitTermination()
     return chat.read_batches(spark, sink, "message_id bigint, chunks bigint, prediction int, score double, "
                                           "sentiment string")

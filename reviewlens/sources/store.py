@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.session import path_exists
 
@@ -50,6 +52,25 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/v-{uuid.uuid4().hex}"
 
 
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """``path``, ``length`` and time of change (``modified``) of the files under
+    ``folder``, and ``file``, the name to read each by.  None is opened, and empty
+    ones are left out."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(folder)
+    return found.select(F.col("_metadata.file_path").alias("path"), "length", F.col("modificationTime").alias("modified"),
+                        F.col("path").alias("file"))
+
+
+def source_state(spark: SparkSession, *folders: str) -> str:
+    """A short text that changes when a file under ``folders`` is added, changed or removed.
+
+    Stored results named after it are built anew from changed data.
+    """
+    files = reduce(DataFrame.union, [list_files(spark, f) for f in folders])
+    count, state = files.agg(F.count("*"), F.expr("bit_xor(xxhash64(path, length, modified))")).first()
+    return f"{count}-{state}"
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Load the complete table stored under ``path``; otherwise build it, store
     it in a new version folder and load that.

@@ -4,7 +4,9 @@ what is not stored yet."""
 from __future__ import annotations
 
 import io
+import random
 import tarfile
+import tracemalloc
 import uuid
 
 from reviewlens.models.language import LexiconChatClient, score_incrementally
@@ -104,3 +106,41 @@ def test_archives_give_their_last_versions_and_report_breaks(spark):
     records = archives.split_records(found.where("archive_id = 1")).orderBy("record_idx").collect()
     assert [(r["record_idx"], r["record"]) for r in records] == [
         (0, "<review><title>a</title></review>"), (1, "<review><title>b")]
+
+
+def pack_archive(files: list[tuple[str, str]]) -> bytes:
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w:gz") as archive:
+        for path, text in files:
+            entry = tarfile.TarInfo(path)
+            entry.size = len(text.encode())
+            archive.addfile(entry, io.BytesIO(text.encode()))
+    return packed.getvalue()
+
+
+def test_a_folder_of_archives_is_listed_with_its_damage(spark, tmp_path):
+    # Invented archives: one with a replaced file, one cut off, one without files, one that is none.
+    rng = random.Random(2)
+    noise = "".join(rng.choice("abcdefgh ") for _ in range(200_000))
+    whole = pack_archive([("r/a/positive.review", "old<review>"), ("r/a/notes.txt", "<review>"),
+                          ("r/a/positive.review", "<review>x</review>\n<review>y"), ("r/b/negative.review", noise)])
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "1.tar.gz").write_bytes(whole)
+    (tmp_path / "deep" / "2.tar.gz").write_bytes(whole[:len(whole) // 2])
+    (tmp_path / "3.tar.gz").write_bytes(pack_archive([]))
+    (tmp_path / "4.tar.gz").write_bytes(b"")
+    (tmp_path / "5.tar.gz").write_bytes(whole[:-6])  # only the checksum is cut
+    (tmp_path / "other.zip").write_bytes(whole)
+    files = archives.read_archives(spark, str(tmp_path), "*.tar.gz", "*.review")
+    found = {r["archive"].rsplit("/")[-1][0]: tuple(r)[1:] for r in archives.inventory(files).collect()}
+    assert found == {"1": (True, 2, 1, 2, 1), "2": (False, 1, 1, 2, 1), "3": (True, 0, 0, 0, 0), "4": (False, 0, 0, 0, 0),
+                     "5": (False, 2, 1, 2, 1)}
+    assert files.where("path like '%notes%'").count() == 0
+
+
+def test_an_archive_is_read_one_file_at_a_time():
+    whole = pack_archive([(f"{i}.review", "x" * 3_000_000) for i in range(20)])
+    tracemalloc.start()
+    assert sum(len(text or "") for _, text, *_ in archives.read_members(lambda: io.BytesIO(whole))) == 60_000_000
+    assert tracemalloc.get_traced_memory()[1] < 15_000_000
+    tracemalloc.stop()
