@@ -78,9 +78,9 @@ class Postings:
         self.keys = np.sort(at[found] * self.reach + position[found])
         self.starts = np.searchsorted(self.keys, np.arange(len(windows.terms) + 1) * self.reach)
 
-    def find(self, windows: Windows, slop: int) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and the positions where they start: every word stands at most
-        ``slop`` words from where the phrase has it, the rarest exactly there."""
+    def find(self, windows: Windows, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows, the positions where they start and those of their rarest word: every
+        word stands at most ``slop`` words from where the phrase has it, the rarest exactly there."""
         sizes = np.diff(self.starts)[windows.places]
         live = np.flatnonzero(sizes.min(axis=1, initial=np.iinfo(np.int64).max) > 0)
         order = np.argsort(sizes[live], axis=1, kind="stable")
@@ -90,7 +90,8 @@ class Postings:
         row = np.repeat(np.arange(len(live)), lists)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(lists) - lists, lists)
         offset = np.minimum(order, windows.lengths[live][:, None] - 1)
-        start = self.keys[self.starts[rarest][row] + nth] - rarest[row] * self.reach - offset[row, 0]
+        anchor = self.keys[self.starts[rarest][row] + nth] - rarest[row] * self.reach
+        start = anchor - offset[row, 0]
         for k in range(1, places.shape[1]):  # from rare to frequent
             if not len(row):
                 break
@@ -98,8 +99,8 @@ class Postings:
             wanted = places[row, place] * self.reach + start + place
             at = np.minimum(np.searchsorted(self.keys, wanted - slop), len(self.keys) - 1)
             kept = (self.keys[at] >= wanted - slop) & (self.keys[at] <= wanted + slop)
-            row, start = row[kept], start[kept]
-        return live[row], start
+            row, start, anchor = row[kept], start[kept], anchor[kept]
+        return live[row], start, anchor
 
 
 def merge_runs(doc: np.ndarray, item: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -122,19 +123,19 @@ def search(docs: DataFrame, rows: list[tuple[str | None, str]], size: int, slop:
         def find(part: pa.RecordBatch) -> list:
             index = Postings(part.column(column).cast(pa.large_binary()).to_pylist(), known, size + slop + 1)
             matches: list[list[dict]] = [[] for _ in range(part.num_rows)]
-            phrases = set()
+            phrases: dict[tuple[int, int], list[tuple[int, int]]] = {}
             for exact in (True, False) if slop and len(known.terms) else (True,):
                 if not len(index.keys):
                     break
-                window, begin = index.find(known, 0 if exact else slop)
-                doc = np.searchsorted(index.first, np.maximum(begin, 0), side="right") - 1
-                first = np.maximum(begin - index.first[doc], 0)
-                last = np.minimum(first + known.lengths[window], index.counts[doc]) - 1
+                window, begin, anchor = index.find(known, 0 if exact else slop)
+                doc = np.searchsorted(index.first, anchor, side="right") - 1
+                begin = begin - index.first[doc]
+                first, last = np.maximum(begin, 0), np.minimum(begin + known.lengths[window], index.counts[doc]) - 1
                 for d, i, a, b in zip(*(x.tolist() for x in merge_runs(doc, known.items[window], first, last))):
                     if exact:
-                        phrases.add((d, i))
-                    elif (d, i) in phrases:
-                        continue
+                        phrases.setdefault((d, i), []).append((a, b))
+                    elif any(a >= x - slop and b <= y + slop for x, y in phrases.get((d, i), ())):
+                        continue  # the exact match itself
                     matches[d].append({"item_id": known.ids[i], "exact": exact, "first": a, "last": b})
             return [pa.array(index.counts, pa.int64()), matches]
 

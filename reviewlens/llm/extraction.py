@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ CLOSES = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "t
           "th": ("td", "th"), "option": ("option",)}
 #: Elements that hold boilerplate, and those that hold the main text.
 FRAMES, BODIES = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select")), frozenset(("article", "main"))
+#: Elements whose class names tell what the page has, not what they are.
+WHOLES = BODIES | {"html", "body"}
 #: Words in class, id or role attributes of boilerplate.
 FRAME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|header|footer|side-?bar|"
                          r"comments?|disqus\w*|repl(?:y|ies)|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -36,7 +39,7 @@ FRAME_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
                          r"(?=$|[\s_-]|\d)", re.I)
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-                 r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
+                 r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 SILENT_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in SILENT}
 
@@ -60,6 +63,7 @@ def parse_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with the element that each lies in."""
     here = Element("", False, False)
     blocks, current, links, end = [], Block(here), 0, 0
+    open_ = Counter()
     at = 0
 
     def add(text: str) -> None:
@@ -81,19 +85,22 @@ def parse_blocks(page: str) -> list[Block]:
             continue
         if "".join(current.text).strip():
             blocks.append(current)
-        if tag[1]:  # an end tag without a start tag changes nothing
-            up = here
-            while up and up.tag != name:
-                up = up.parent
-            here = up.parent if up and up.parent else here
+        if tag[1]:
+            while open_[name]:  # an end tag without a start tag changes nothing
+                open_[here.tag] -= 1
+                ended, here = here.tag, here.parent
+                if ended == name:
+                    break
         elif name in SILENT:
             close = SILENT_END[name].search(page, at)
             at = end = close.end() if close else len(page)
         elif name not in EMPTY:
             if here.tag in CLOSES.get(name, ()):
+                open_[here.tag] -= 1
                 here = here.parent
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3]))
-            frame = name in FRAMES or bool(FRAME_NAMES.search(names))
+            frame = name in FRAMES or name not in WHOLES and bool(FRAME_NAMES.search(names))
+            open_[name] += 1
             here = Element(name, here.frame or frame, here.body or name in BODIES, here)
         current = Block(here)
     add(page[end:])

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 
 HASH_BASE = 0x9E3779B97F4A7C15
+LONG = 256
+"""Bytes from which a polynomial modulo 2^64 no longer tells all texts apart: some of 1,024 letters agree for any base."""
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -18,10 +22,13 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of the bytes from each start to its end."""
+    """A 64-bit hash of the bytes from each start to its end: a polynomial, or XXH64 for long ones."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * powers(HASH_BASE, len(data))[:len(data)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * powers(pow(HASH_BASE, -1, 1 << 64), len(data) + 1)[starts]
+    hashes = (sums[ends] - sums[starts]) * powers(pow(HASH_BASE, -1, 1 << 64), len(data) + 1)[starts]
+    for i in np.flatnonzero(ends - starts >= LONG).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return hashes
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -261,3 +261,23 @@ def test_every_term_with_enough_evidence_enters_the_lexicon(spark):
     rows += [(" ".join([*WORDS, str(i)]), 0) for i in range(200, 380)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
     assert all(any(word.startswith(term.rstrip("*")) for term in lexicon) for word in insults) and len(lexicon) > 60
+
+
+def test_long_words_of_equal_polynomials_stay_apart(spark):
+    # The Thue-Morse word and its complement agree in every polynomial hash modulo 2^64.
+    words = ["".join("ab"[(i.bit_count() + flip) % 2] for i in range(4096)) for flip in (0, 1)]
+    reference = Tokenizer.from_file(TOKENIZER)
+    ids, counts = bpe.Encoder(bpe.Vocabulary.load(TOKENIZER)).encode(words)
+    assert [ids[:counts[0]].tolist(), ids[counts[0]:].tolist()] == [reference.encode(w, add_special_tokens=False).ids for w in words]
+    item = spark.createDataFrame([("q", words[0])], "item_id string, text string")
+    found = find_benchmark_items(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string"), item).collect()
+    assert {r["doc_id"]: r["contaminated"] for r in found} == {0: True, 1: False}
+
+
+def test_near_matches_are_found_beside_exact_ones_and_in_their_own_document(spark):
+    item = spark.createDataFrame([("q", "alpha beta gamma delta epsilon")], "item_id string, text string")
+    texts = ["alpha beta gamma delta alone", "alpha beta gamma epsilon delta", "alpha beta gamma delta epsilon then alpha beta new gamma delta epsilon"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: [(m["exact"], m["first"]) for m in r["matches"]] for r in find_benchmark_items(docs, item, slop=3).collect()}
+    assert found[0] == [] and [e for e, _ in found[1]] == [False]
+    assert found[2][0] == (True, 0) and any(not exact and first >= 5 for exact, first in found[2])

@@ -4,6 +4,7 @@ that come back unchanged."""
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 from reviewlens.llm import chat
@@ -48,3 +49,16 @@ def test_conversations_come_back_with_hostile_texts(spark):
     spans = [found[1]["formatted"][s["start"]:s["start"] + s["length"]] for s in found[1]["loss_spans"]]
     assert [s.replace("<\\", "<", 1) if "turn>" in s else s for s in spans] == [t or "" for t in texts[1::2]]
     assert chat.format_conversations(table.limit(0)).collect() == []
+
+
+def test_class_names_of_the_whole_page_and_stray_quotes_keep_the_article():
+    story = "<p>A long first paragraph of the story, with enough words to read.</p>"
+    assert main_text(f'<body class="has-sidebar"><article class="post comments-open">{story}</article></body>').startswith("A long")
+    assert main_text(f"<body><article><div id=a'>{story}<p>It's over.</p></div></article>").count("\n") == 1
+
+
+def test_many_end_tags_without_a_start_take_no_time():
+    page = "<div>" * 100_000 + "</span2></b2>" * 50_000 + "<p>text</p>"
+    began = time.monotonic()
+    main_text(page)
+    assert time.monotonic() - began < 20
