@@ -3,7 +3,8 @@
 Everything runs as DataFrame expressions.  Four ratios describe a text.  For
 each language and source, the minimum-covariance-determinant estimate finds
 centre and spread of the half of the documents that lies closest together;
-texts far from it, as measured by that spread, are rejected.
+texts far from it, as measured by that spread, are rejected.  The fewer
+documents a source has, the more its estimate leans on that of its language.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ LEAST_SPREAD = (0.05, 0.05, 0.1, 0.1)
 """Added to the standard deviation of each ratio: most texts have no symbols or
 repeats at all, and a few must not make them outliers."""
 
-LEAST_GROUP = 200
-"""Documents that a language and source need for an estimate of their own."""
+LEANING = 50
+"""Weight, in documents, of the language's estimate in that of each source, and of
+the estimate over all documents in that of each language."""
+
+MOST_SENT = 100_000
+"""Groups whose estimates are sent to every task; more of them are joined by a shuffle."""
 
 STEPS = 4
 """Concentration steps; each lowers the determinant, and a few reach its minimum."""
@@ -78,21 +83,38 @@ def ratios() -> dict[str, Column]:
             "dup_lines": F.sqrt(F.col("n_dup_lines") / words), "repeats": F.col("n_repeat_words") / words}
 
 
-def group_names(rows: DataFrame) -> DataFrame:
-    """Add ``group``: language and source, or the language where these are too few, or one for the rest."""
-    named = rows.withColumns({"group": F.to_json(F.struct("lang", "source")), "wide": F.to_json(F.struct("lang"))})
-    counts = named.groupBy("group", "wide").agg(F.count("*").alias("n"))
-    small = counts.where(F.col("n") < LEAST_GROUP).groupBy("wide").agg(F.sum("n").alias("wide_n"))
-    names = counts.join(small, "wide", "left").select("group", F.when(F.col("n") >= LEAST_GROUP, F.col("group")).when(
-        F.col("wide_n") >= LEAST_GROUP, F.col("wide")).otherwise("").alias("name"))
-    return named.join(names, "group").drop("group", "wide").withColumnRenamed("name", "group")
+def group_name(*columns: str) -> Column:
+    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
+
+
+def in_groups(rows: DataFrame) -> DataFrame:
+    """The ratios of each row in the three groups it counts in: all documents, its
+    language, its language and source.  ``parent`` is the next wider group."""
+    everything, language, source = F.lit("all"), group_name("lang"), group_name("lang", "source")
+    steps = [(everything, F.lit(None).cast("string")), (language, everything), (source, language)]
+    return rows.select(*RATIOS, F.inline(F.array(*[
+        F.struct(group.alias("group"), parent.alias("parent")) for group, parent in steps])))
+
+
+def lean_on_parents(estimates: DataFrame) -> DataFrame:
+    """Mix the estimate of each group from ``n`` documents with its parent's, widest groups first."""
+    values = [c for c in estimates.columns if c[:2] in ("m_", "c_")]
+    level = mixed = estimates.where("parent is null").select("group", *values)
+    for _ in range(2):
+        above = level.select(F.col("group").alias("parent"), *[F.col(c).alias(f"above_{c}") for c in values])
+        level = estimates.join(above, "parent").select("group", *[
+            ((F.col("n") * F.col(c) + LEANING * F.col(f"above_{c}")) / (F.col("n") + LEANING)).alias(c) for c in values])
+        mixed = mixed.unionByName(level)
+    return mixed
 
 
 def with_factor(estimates: DataFrame, scale: float) -> DataFrame:
-    """Replace the covariances ``c_i_j`` by their Cholesky factor ``l_i_j``, spread floor included."""
+    """Replace the covariances ``c_i_j`` by their Cholesky factor ``l_i_j``, spread floor included,
+    after each group has leant on its parent."""
+    estimates = lean_on_parents(stored(estimates))
     for i in range(len(RATIOS)):
         for j in range(i + 1):
-            rest = F.coalesce(f"c_{i}_{j}", F.lit(0.0)) * scale + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
+            rest = F.col(f"c_{i}_{j}") * scale + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             estimates = estimates.withColumn(f"l_{i}_{j}", F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j
@@ -100,9 +122,14 @@ def with_factor(estimates: DataFrame, scale: float) -> DataFrame:
     return stored(estimates.select("group", *[c for c in estimates.columns if c[:2] in ("m_", "l_")]))
 
 
+def beside(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join a stored table of ``groups`` to rows, which stay where they are unless it is large."""
+    return rows.join(F.broadcast(groups) if groups.count() <= MOST_SENT else groups, "group")
+
+
 def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis ``distance`` of each row to its group's centre."""
-    joined, parts = rows.join(estimates, "group"), []
+    joined, parts = beside(rows, estimates), []
     for i, name in enumerate(RATIOS):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -113,29 +140,31 @@ def with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def robust_distances(rows: DataFrame) -> DataFrame:
-    """Add ``distance`` from the minimum-covariance-determinant estimate of each ``group``.
+    """Add ``distance`` from the minimum-covariance-determinant estimate of each row's language and source.
 
     The start is each ratio's median and quartile range.  A concentration step
     takes the half of the group that is closest to the last estimate and
     estimates anew from it.
     """
-    p = len(RATIOS)
-    quartiles = rows.groupBy("group").agg(*[F.percentile_approx(r, [0.25, 0.5, 0.75], 1000).alias(r) for r in RATIOS])
-    estimates = with_factor(quartiles.select("group", *[F.col(r)[1].alias(f"m_{i}") for i, r in enumerate(RATIOS)], *[
+    p, members = len(RATIOS), in_groups(rows)
+    quartiles = members.groupBy("group", "parent").agg(F.count("*").alias("n"), *[
+        F.percentile_approx(r, [0.25, 0.5, 0.75], 1000).alias(r) for r in RATIOS])
+    estimates = with_factor(quartiles.select("group", "parent", "n", *[
+        F.col(r)[1].alias(f"m_{i}") for i, r in enumerate(RATIOS)], *[
         (F.pow((F.col(r)[2] - F.col(r)[0]) / 1.35, 2) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
         for i, r in enumerate(RATIOS) for j in range(i + 1)]), 1.0)
     # The closest half of normal data has a smaller covariance than all of it.
     half = 2 * (p / 2 - 1 / 3 + 0.02 * (2 / p))  # median of the chi-squared distribution, nearly
     below = 1 - math.exp(-half / 2) * sum((half / 2) ** k / math.factorial(k) for k in range(p // 2 + 1))
     for _ in range(STEPS):
-        near = with_distance(rows, estimates)
-        middle = near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-        closest = near.join(middle, "group").where("distance <= middle")
-        estimates = with_factor(closest.groupBy("group").agg(
-            *[F.avg(r).alias(f"m_{i}") for i, r in enumerate(RATIOS)],
+        near = with_distance(members, estimates)
+        middle = stored(near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("middle")))
+        closest = beside(near, middle).where("distance <= middle")
+        estimates = with_factor(closest.groupBy("group", "parent").agg(
+            F.count("*").alias("n"), *[F.avg(r).alias(f"m_{i}") for i, r in enumerate(RATIOS)],
             *[F.covar_pop(r, RATIOS[j]).alias(f"c_{i}_{j}") for i, r in enumerate(RATIOS) for j in range(i + 1)]),
             0.5 / below)
-    return with_distance(rows, estimates)
+    return with_distance(rows.withColumn("group", group_name("lang", "source")), estimates)
 
 
 def apply_quality_rules(docs: DataFrame, cutoff: float = 30.0, column: str = "text") -> DataFrame:
@@ -151,7 +180,7 @@ def apply_quality_rules(docs: DataFrame, cutoff: float = 30.0, column: str = "te
     source = docs.select("doc_id", "lang", "source", column)
     measured = stored(without(measure_texts(source, column), column).withColumns(ratios()).withColumn("base_failed", (
         (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))))
-    judged = robust_distances(stored(group_names(measured.where("not base_failed"))))
+    judged = robust_distances(measured.where("not base_failed"))
     failed = measured.where("base_failed").withColumn("distance", F.lit(None).cast("double"))
     return judged.unionByName(failed, allowMissingColumns=True).select(
         "doc_id", *MEASURES, "base_failed", "distance",
