@@ -12,7 +12,7 @@ from reviewlens.models.encoders import WordVectorEncoder, embed_text as encode
 from reviewlens.operators import features, prepare, text, vectors
 from reviewlens.operators.sampling import train_test_split
 from reviewlens.plans.text_jobs import lemmatize_words, lexicon, reviews, tokenize_index, tokenize_terms
-from reviewlens.session import read_table
+from reviewlens.session import read_table, storage_path
 
 NUM_WORDS = 30000
 SEQUENCE_LENGTH = 1000
@@ -81,9 +81,7 @@ def attach_features(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Scaled category, date, rating and both vectors packed in 771 values."""
-    prepared = prepare.prepare_full(reviews(spark, root))
-    attached = attach_features(spark, root).select("review_id", "title_vec", "review_vec")
-    joined = prepared.join(attached, "review_id")
+    joined = vectors.attach_vectors(prepare.prepare_full(reviews(spark, root)), read_table(spark, root, "review_vectors"))
     packed = vectors.assemble_features(joined, ["category", "date", "rating"], ["title_vec", "review_vec"])
     return packed.select("review_id", "features", "label")
 
@@ -104,10 +102,14 @@ def reshape_images(spark: SparkSession, root: str, width: int = 28) -> DataFrame
 
 def vector_reconstruction_error(spark: SparkSession, root: str, k: int = 32) -> DataFrame:
     """Squared distance of each centred stored vector from its projection on
-    the ``k`` leading principal components."""
-    stored = read_table(spark, root, "review_vectors")
-    rows = (stored.filter(F.col("embedding").isNotNull() & (F.size("embedding") == 384))
-                  .dropDuplicates())
+    the ``k`` leading principal components.
+
+    The distinct vectors are stored first, as learning and measuring both read them."""
+    found = read_table(spark, root, "review_vectors")
+    location = storage_path(spark, "distinct_vectors", unique=True)
+    (found.filter(F.col("embedding").isNotNull() & (F.size("embedding") == 384))
+          .dropDuplicates().write.parquet(location))
+    rows = spark.read.parquet(location)
     compressor = VectorCompressor.fit(rows, "embedding", k)
     return compressor.transform(rows, "embedding").select(
         "review_id", "field", F.col("squared_error").alias("error"))

@@ -39,9 +39,8 @@ def train_two_embedding_classifier(spark: SparkSession, root: str, seed: int = S
     rating and the stored title and body vectors; predicts 30% held out."""
     r = _split(reviews(spark, root), 0.3, seed)
     prepared = prepare.prepare_full(r, fit_mask="is_train")
-    attached = vectors.attach_features(reviews(spark, root), read_table(spark, root, "review_vectors")) \
-        .select("review_id", "title_vec", "review_vec")
-    rows = vectors.assemble_features(prepared.join(attached, "review_id"),
+    attached = vectors.attach_vectors(prepared, read_table(spark, root, "review_vectors"))
+    rows = vectors.assemble_features(attached,
                                      ["category", "date", "rating"], ["title_vec", "review_vec"])
     rows = rows.withColumn("_features", array_to_vector("features"))
     model = train_dense_classifier(rows.filter("is_train"), "_features", "label", (512, 256, 128),

@@ -94,6 +94,9 @@ def test_digit_code_beats_mean_and_improves_with_size(spark, sf001):
     assert len(small) == len(large) > 0
     assert large.error.mean() <= small.error.mean()
     assert all(len(c) == 16 for c in large.code)
+    flat = feature_jobs.flatten_images(spark, sf001).toPandas().set_index("image_id")["values"]
+    held = np.stack(flat.loc[small.image_id])
+    assert small.error.mean() < held.var(axis=0).mean()
 
 
 def test_images_flatten_and_reshape_round_trip(spark, sf001):
