@@ -83,15 +83,18 @@ class WeightScorer:
         self.weights = weights
         self.keys = keys
 
-    def score(self, df: DataFrame, col: str, label: str = "label", score: str = "score") -> DataFrame:
+    def add_up(self, df: DataFrame, col: str, out: str = "logit") -> DataFrame:
+        """Add the sum of the word weights, which is the logit of being positive."""
         words = df.withColumns({"_words": word_tokens(F.lower(blank_if_null(col))), "_row": F.struct(*self.keys)})
         known = lookup_words(words, "_words", self.weights, "word", "weight", out="_weights",
                              keep_unknown=False, row_key="_row")
-        total = F.aggregate("_weights", F.lit(0.0), lambda a, w: a + w)
-        return (known.withColumn("_total", total)
+        return known.withColumn(out, F.aggregate("_weights", F.lit(0.0), lambda a, w: a + w)).drop("_words", "_row", "_weights")
+
+    def score(self, df: DataFrame, col: str, label: str = "label", score: str = "score") -> DataFrame:
+        return (self.add_up(df, col, "_total")
                      .withColumn(label, F.when(F.col("_total") > 0, "POSITIVE").otherwise("NEGATIVE"))
                      .withColumn(score, 1 / (1 + F.exp(-F.abs("_total"))))
-                     .drop("_words", "_row", "_weights", "_total"))
+                     .drop("_total"))
 
 
 class BatchScorer:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import polarity
+from reviewlens.functions import join_text, polarity
 from reviewlens.models.language import WeightChatClient, llm_label, score_incrementally
 from reviewlens.models.scorers import WeightScorer, score_text
 from reviewlens.operators import evaluate, replies, text, training
@@ -76,6 +76,19 @@ def log_loss(spark: SparkSession, root: str) -> DataFrame:
     return evaluate.chunk_log_loss(chunk_scores(spark, root), reviews(spark, root))
 
 
+def word_weight_loss(spark: SparkSession, root: str) -> DataFrame:
+    """How far the stored word weights can be trusted, per category and in total.
+
+    The weights of a review's title and text add up to a logit.  Its mean
+    cross-entropy against the label shows confident mistakes that accuracy
+    hides; always saying "even odds" costs 0.693.
+    """
+    r = reviews(spark, root).select("review_id", "category", polarity("sentiment").alias("label"),
+                                    join_text("title", "review_text").alias("text"))
+    return evaluate.log_loss_by(stored_scorer(spark, root, ("review_id",)).add_up(r, "text"), "category",
+                                score="logit", from_logits=True)
+
+
 def score_chunks_pretrained(spark: SparkSession, root: str, scorer=None) -> DataFrame:
     """A label and confidence for every 450-character chunk.
 

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("product_reviews", "review_records", "review_vectors", "chunk_scores", "llm_replies",
-          "chat_messages", "training_log", "digit_images", "lemma_lexicon")
+          "chat_messages", "training_log", "digit_images", "lemma_lexicon", "word_weights")
 
 
 def duckdb_result(sql: str, folder: str) -> pd.DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluate, features, prepare, replies
 
@@ -110,3 +111,16 @@ def test_failed_chunks_take_latest_error(spark):
     got = {(r["review_id"], r["chunk_idx"]): (r["attempts"], r["last_error"])
            for r in replies.failed_chunks(df).collect()}
     assert got == {(7, 0): (2, "second"), (8, 0): (1, None)}
+
+
+def test_loss_from_logits_equals_loss_from_probabilities_and_is_not_clipped(spark):
+    rows = [("a", 1, 2.0), ("a", 0, -0.5), ("b", 0, 1.5), ("b", None, 1.0), ("b", 1, None)]
+    table = spark.createDataFrame(rows, "kind string, label int, logit double") \
+        .withColumn("probability", 1 / (1 + F.exp(-F.col("logit"))))
+    logits = {r["kind"]: (r["n"], r["loss"]) for r in evaluate.log_loss_by(table, "kind", score="logit", from_logits=True).collect()}
+    plain = {r["kind"]: (r["n"], r["loss"]) for r in evaluate.log_loss_by(table, "kind").collect()}
+    assert {k: v[0] for k, v in logits.items()} == {"a": 2, "b": 1, None: 3}
+    for kind, found in logits.items():
+        assert found == pytest.approx(plain[kind])
+    sure = spark.createDataFrame([("a", 0, 800.0)], "kind string, label int, logit double")
+    assert evaluate.log_loss_by(sure, "kind", score="logit", from_logits=True).first()["loss"] == 800.0
