@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from reviewlens.functions import blank_if_null, word_tokens
+from reviewlens.models.calibration import Correction
 from reviewlens.operators.lookup import lookup_words
 from reviewlens.session import ship_package
 
@@ -76,12 +77,15 @@ class WeightScorer:
     chosen label.
 
     ``weights`` has unique ``word`` (lower-case letters) and ``weight``; words
-    that it lacks count 0.  ``keys`` tell the scored rows apart.
+    that it lacks count 0.  ``keys`` tell the scored rows apart.  A fitted
+    ``correction`` (see ``models.calibration``) changes the sum before it counts.
     """
 
-    def __init__(self, weights: DataFrame, keys: Sequence[str] = ("review_id", "chunk_idx")):
+    def __init__(self, weights: DataFrame, keys: Sequence[str] = ("review_id", "chunk_idx"),
+                 correction: Correction = Correction()):
         self.weights = weights
         self.keys = keys
+        self.correction = correction
 
     def add_up(self, df: DataFrame, col: str, out: str = "logit") -> DataFrame:
         """Add the sum of the word weights, which is the logit of being positive."""
@@ -91,7 +95,7 @@ class WeightScorer:
         return known.withColumn(out, F.aggregate("_weights", F.lit(0.0), lambda a, w: a + w)).drop("_words", "_row", "_weights")
 
     def score(self, df: DataFrame, col: str, label: str = "label", score: str = "score") -> DataFrame:
-        return (self.add_up(df, col, "_total")
+        return (self.add_up(df, col, "_total").withColumn("_total", self.correction.apply(F.col("_total")))
                      .withColumn(label, F.when(F.col("_total") > 0, "POSITIVE").otherwise("NEGATIVE"))
                      .withColumn(score, 1 / (1 + F.exp(-F.abs("_total"))))
                      .drop("_total"))

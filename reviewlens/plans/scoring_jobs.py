@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import join_text, polarity
+from reviewlens.functions import cross_entropy_logits, join_text, polarity
+from reviewlens.models.calibration import fit_correction
 from reviewlens.models.language import WeightChatClient, llm_label, score_incrementally
 from reviewlens.models.scorers import WeightScorer, score_text
 from reviewlens.operators import evaluate, replies, text, training
@@ -89,6 +90,26 @@ def word_weight_loss(spark: SparkSession, root: str) -> DataFrame:
                                 score="logit", from_logits=True)
 
 
+def calibrate_scorer(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """How often the stored word weights are right when they are 50, 60, ... 90%
+    sure, before and after a correction of their confidence.
+
+    The correction is fitted on all reviews and saved under ``location``, from
+    where a later ``WeightScorer`` can take it.
+    """
+    r = reviews(spark, root).select("review_id", polarity("sentiment").alias("label"), join_text("title", "review_text").alias("text"))
+    scored = stored_scorer(spark, root, ("review_id",)).add_up(r, "text").select("label", "logit").persist()
+    correction = fit_correction(scored)
+    correction.save(spark, location or storage_path(spark, "models", "correction", unique=True))
+    z, y, better = F.col("logit"), F.col("label"), correction.apply(F.col("logit"))
+    confidence, positive = 1 / (1 + F.exp(-F.abs(z))), z > 0
+    return scored.groupBy(F.least(F.floor(confidence * 10) * 10, F.lit(90)).cast("int").alias("band")).agg(
+        F.count("*").alias("reviews"), F.avg((positive == (y == 1)).cast("double")).alias("accuracy"),
+        F.avg(confidence).alias("confidence"),
+        F.avg(1 / (1 + F.exp(F.when(positive, -better).otherwise(better)))).alias("corrected"),
+        F.avg(cross_entropy_logits(y, z)).alias("loss_before"), F.avg(cross_entropy_logits(y, better)).alias("loss_after"))
+
+
 def score_chunks_pretrained(spark: SparkSession, root: str, scorer=None) -> DataFrame:
     """A label and confidence for every 450-character chunk.
 
