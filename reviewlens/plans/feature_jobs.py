@@ -11,6 +11,7 @@ from reviewlens.models.compression import VectorCompressor
 from reviewlens.models.encoders import WordVectorEncoder, embed_text as encode
 from reviewlens.operators import features, prepare, text, vectors
 from reviewlens.operators.sampling import train_test_split
+from reviewlens.operators.search import nearest
 from reviewlens.plans.text_jobs import lemmatize_words, lexicon, reviews, tokenize_index, tokenize_terms
 from reviewlens.session import read_table, storage_path
 
@@ -66,14 +67,32 @@ def embed_text(spark: SparkSession, root: str, encoder=None) -> DataFrame:
     ``encoder`` is any object with ``encode(df, col, out)``, such as a
     ``BatchEncoder`` around a pretrained network; the stored one by default.
     """
-    r = reviews(spark, root).select("review_id", "title", "review_text")
-    merged = r.withColumn("_clean", clean_sentence(join_text("title", "review_text", ". ")))
-    merged = text.lemmatize_sentences(merged, "_clean", lexicon(spark, root), out="merged")
-    out = encode(merged, {"title": "title_vec", "review_text": "review_vec", "merged": "merged_vec"},
-                 encoder or stored_encoder(spark, root))
+    out = add_vectors(spark, root, reviews(spark, root).select("review_id", "title", "review_text"), encoder)
     return out.select("review_id", "title_vec", "review_vec", "merged_vec")
 
 
+def add_vectors(spark: SparkSession, root: str, rows: DataFrame, encoder=None) -> DataFrame:
+    """Add ``title_vec``, ``review_vec`` and ``merged_vec`` to reviews."""
+    merged = rows.withColumn("_clean", clean_sentence(join_text("title", "review_text", ". ")))
+    merged = text.lemmatize_sentences(merged, "_clean", lexicon(spark, root), out="merged")
+    return encode(merged, {"title": "title_vec", "review_text": "review_vec", "merged": "merged_vec"},
+                  encoder or stored_encoder(spark, root)).drop("_clean", "merged")
+
+
+def search_reviews(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` reviews closest in meaning to each chat message, among all reviews.
+
+    Messages are prepared and encoded as the merged text of reviews is.  The
+    search is exact; a message or review without a known word has no neighbours.
+    """
+    messages = read_table(spark, root, "chat_messages").select("message_id", "text").dropDuplicates(["message_id"])
+    cleaned = messages.withColumn("_clean", clean_sentence(F.coalesce("text", F.lit(""))))
+    lemmas = text.lemmatize_sentences(cleaned, "_clean", lexicon(spark, root), out="_lemmas", row_key="message_id")
+    asked = stored_encoder(spark, root).encode(lemmas, "_lemmas", "vector").select(F.col("message_id").alias("query"), "vector")
+    known = embed_text(spark, root).select(F.col("review_id").alias("id"), F.col("merged_vec").alias("vector"))
+    return nearest(asked, known, k).select(F.col("query").alias("message_id"), "rank", F.col("id").alias("review_id"), "similarity")
+
+
 def attach_features(spark: SparkSession, root: str) -> DataFrame:
     """Reviews with their stored title and body vectors."""
     return vectors.attach_features(reviews(spark, root), read_table(spark, root, "review_vectors"))

@@ -9,17 +9,20 @@ only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import clean_sentence, join_text, polarity
+from reviewlens.functions import clean_sentence, join_text, polarity, term_tokens
 from reviewlens.models.classifiers import predict, train_dense_classifier
 from reviewlens.models.text_models import SequenceSentimentModel, TfidfSentimentModel
+from reviewlens.models.transfer import group_transfer
 from reviewlens.operators import prepare, text, vectors
 from reviewlens.operators.evaluate import row_log_loss
 from reviewlens.operators.sampling import train_test_split
-from reviewlens.plans.feature_jobs import stored_encoder
+from reviewlens.plans.feature_jobs import add_vectors, stored_encoder
 from reviewlens.plans.text_jobs import lexicon, reviews
 from reviewlens.session import read_table, stable_key, storage_path
 from reviewlens.sources import store
@@ -100,6 +103,49 @@ def rating_leak_check(spark: SparkSession, root: str, seed: int = SEED) -> DataF
     return spark.createDataFrame(results, "with_rating boolean, test_rows bigint, accuracy double, majority double")
 
 
+def compare_classifiers(spark: SparkSession, root: str, seed: int = SEED, max_iter: int = 100) -> DataFrame:
+    """Which way of training works best: accuracy and loss of four classifiers,
+    all trained on the same reviews and tested on the same 30% held out.
+
+    Only reviews with a rating and a date take part, as all four can use them.
+    The prepared rows are stored once, in at least one file for each core, and
+    read by every fit.
+    """
+    location = storage_path(spark, "compared", unique=True)
+    source = reviews(spark, root)
+    files = max(source.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    prepared = prepare.prepare_full(_split(source, 0.3, seed), fit_mask="is_train", keep=("title", "review_text"))
+    add_vectors(spark, root, prepared.repartition(files)).write.parquet(location)
+    rows = spark.read.parquet(location)
+    train, held_out = rows.filter("is_train"), rows.filter("not is_train")
+
+    def dense(scalars: list[str], fields: list[str], hidden: tuple[int, ...]) -> DataFrame:
+        packed = [vectors.assemble_features(r, scalars, fields).select("label", array_to_vector("features").alias("_features"))
+                  for r in (train, held_out)]
+        return predict(packed[1], train_dense_classifier(packed[0], "_features", "label", hidden, seed, max_iter))
+
+    scored = {
+        "tfidf": TfidfSentimentModel.fit(train, seed=seed, max_iter=20).transform(held_out),
+        "sequence": SequenceSentimentModel.fit(train, lexicon(spark, root)).transform(held_out),
+        "merged_embedding": dense(["rating"], ["merged_vec"], (192, 96)),
+        "two_embeddings": dense(["category", "date", "rating"], ["title_vec", "review_vec"], (512, 256, 128)),
+    }
+    positive = F.avg(F.col("label").cast("double"))
+    return reduce(DataFrame.union, [df.agg(
+        F.lit(name).alias("classifier"), F.count("*").alias("test_rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(row_log_loss(F.col("label"), F.col("probability"))).alias("loss"),
+        F.greatest(positive, 1 - positive).alias("majority")) for name, df in scored.items()])
+
+
+def unseen_category_accuracy(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """How well a classifier of title and body serves each category without
+    having seen it in training, next to one trained on 80% of all reviews."""
+    r = reviews(spark, root).select("review_id", "category", polarity("sentiment").alias("label"),
+                                    F.array_distinct(term_tokens(join_text("title", "review_text"))).alias("words"))
+    return group_transfer(_split(r, 0.2, seed), "category")
+
+
 def train_vector_classifier(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """Logistic regression on the stored title and body vectors (768 values,
     rating left out); predicts 30% held out."""
