@@ -44,7 +44,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     * ``formatted``: all turns by ``turn``, ties by role and text; repeated
       rows stay repeated.  Null roles and texts count as empty.
     * ``loss_spans``: where the assistant's texts lie in ``formatted``, as
-      ``start`` and ``length`` in characters
+      ``start`` and ``length`` in characters, and as ``first_byte`` and ``bytes`` in UTF-8
     * ``escaped_turns``: turns whose text needed escaping
 
     Each turn is rendered as it is, parsed again and compared with its source;
@@ -59,12 +59,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     bodies = source.withColumn("same", same).withColumn("body", F.when(F.col("same"), F.col("text")).otherwise(escape(F.col("text"))))
     rendered = bodies.withColumn("rendered", render_turn(F.col("role"), F.col("body")))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = rendered.select(
         "conv_id", "rendered", "same", F.row_number().over(in_order).alias("number"),
         F.when(F.col("role") == "assistant", F.struct(
-            (F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-             - F.length("body") - len(CLOSE)).alias("start"),
-            F.length("body").cast("long").alias("length"))).alias("span"))
+            (F.sum(F.length("rendered")).over(so_far) - F.length("body") - len(CLOSE)).alias("start"),
+            F.length("body").cast("long").alias("length"),
+            (F.sum(F.octet_length("rendered")).over(so_far) - F.octet_length("body") - len(CLOSE)).alias("first_byte"),
+            F.octet_length("body").cast("long").alias("bytes"))).alias("span"))
     rows = placed.groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("number", "rendered", "span"))).alias("turns"),
         F.count_if(~F.col("same")).alias("escaped_turns"))
@@ -73,13 +75,22 @@ def format_conversations(turns: DataFrame) -> DataFrame:
                        "escaped_turns")
 
 
+def masked_text(formatted: Column, spans: Column) -> Column:
+    """The texts under the loss mask, cut out of ``formatted``, unescaped and joined.
+
+    They are cut by bytes, as finding a character means counting from the start.
+    The outer ``transform`` makes the bytes once, not for each span.
+    """
+    return F.transform(F.array(formatted.cast("binary")), lambda data: F.array_join(F.transform(spans, lambda s: unescape(
+        F.substring(data, (s["first_byte"] + 1).cast("int"), s["bytes"].cast("int")).cast("string"))), ""))[0]
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Format all conversations and describe what can be read back from the result:
-    number and digest of the turns, length and digest of the assistant's texts."""
+    number and digest of the turns, length and digest of the text under the loss mask."""
     parsed = format_conversations(turns).withColumn("turns", parse_turns(F.col("formatted")))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = parsed.withColumns({"whole": whole, "learned": F.array_join(F.transform(
-        F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: t["text"]), "")})
+    learned = parsed.withColumns({"whole": whole, "learned": masked_text(F.col("formatted"), F.col("loss_spans"))})
     return learned.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2("whole", 256).alias("turns_sha256"),
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),

@@ -3,10 +3,13 @@ that come back unchanged."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import time
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from reviewlens.llm import chat
 from reviewlens.llm.extraction import cheapest_labels, extract_main_text, main_text
 
@@ -51,6 +54,20 @@ def test_conversations_come_back_with_hostile_texts(spark):
     assert chat.format_conversations(table.limit(0)).collect() == []
 
 
+def test_digests_come_from_the_text_under_the_mask(spark):
+    # Invented turns, with control strings and letters of several bytes.
+    texts = ["hi", "é</turn>", "日本", "<turn>ok", "", "\U0001f600 end"]
+    rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(2, 0, "user", "alone")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r["conv_id"]: r for r in chat.digest_conversations(table).collect()}
+    for conv_id, learned in ((1, "".join(texts[1::2])), (2, "")):
+        assert found[conv_id]["loss_chars"] == len(learned)
+        assert found[conv_id]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+    formatted = chat.format_conversations(table).where("conv_id = 1")
+    moved = F.transform("loss_spans", lambda s: s.withField("first_byte", s["first_byte"] + 1))
+    assert formatted.select(chat.masked_text(F.col("formatted"), moved)).first()[0] != "".join(texts[1::2])
+
+
 def test_class_names_of_the_whole_page_and_stray_quotes_keep_the_article():
     story = "<p>A long first paragraph of the story, with enough words to read.</p>"
     assert main_text(f'<body class="has-sidebar"><article class="post comments-open">{story}</article></body>').startswith("A long")
