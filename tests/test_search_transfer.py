@@ -92,3 +92,10 @@ def test_correction_is_kept_for_later_scoring(spark, tmp_path):
     assert loaded == correction and scored["label"] == "POSITIVE" and math.isclose(scored["score"], 2 / 3, abs_tol=1e-9)
     assert fit_correction(rows.limit(0)) == Correction()
     fit_correction(rows.where("logit > 0 = (label = 1)"))  # no mistakes: no best correction, but an end
+
+
+def test_four_classifiers_share_their_held_out_reviews(spark, sf0001):
+    found = model_jobs.compare_classifiers(spark, sf0001, max_iter=3).toPandas()
+    assert list(found["classifier"]) == ["tfidf", "sequence", "merged_embedding", "two_embeddings"]
+    assert found["test_rows"].nunique() == found["majority"].nunique() == 1 and found["test_rows"][0] > 0
+    assert found["accuracy"].between(0, 1).all() and (found["loss"] > 0).all()
