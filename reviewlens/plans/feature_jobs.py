@@ -6,13 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions import clean_sentence, join_text, polarity, space_tokens
+from reviewlens.functions import clean_letters, clean_sentence, join_text, polarity, space_tokens, word_tokens
 from reviewlens.models.compression import VectorCompressor
 from reviewlens.models.encoders import WordVectorEncoder, embed_text as encode
 from reviewlens.operators import features, prepare, text, vectors
 from reviewlens.operators.sampling import train_test_split
 from reviewlens.operators.search import nearest
-from reviewlens.plans.text_jobs import lemmatize_words, lexicon, reviews, tokenize_index, tokenize_terms
+from reviewlens.plans.text_jobs import lexicon, reviews, tokenize_index, tokenize_terms
 from reviewlens.session import read_table, storage_path
 
 NUM_WORDS = 30000
@@ -45,15 +45,16 @@ def tfidf(spark: SparkSession, root: str) -> DataFrame:
 
 def sequence_matrix(spark: SparkSession, root: str, num_words: int = NUM_WORDS,
                     length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Scaled rating, padded ids of the lemmatized text, and the label."""
-    r = reviews(spark, root).select("review_id", "rating", "sentiment")
-    words = lemmatize_words(spark, root).withColumn("words", space_tokens("text"))
+    """Scaled rating, padded ids of the lemmatized text, and the label.
+
+    Rating and label stay beside the text, so the wide id arrays are never joined."""
+    r = prepare.min_max_scale(reviews(spark, root), ["rating"])
+    r = r.withColumn("tokens", word_tokens(clean_letters(join_text("title", "review_text"))))
+    words = text.lemmatize_words(r, "tokens", lexicon(spark, root)).select(
+        "review_id", "rating", space_tokens("text").alias("words"), polarity("sentiment").alias("label"))
     vocab = features.fit_vocabulary(words, "words", num_words)
     ids = features.encode_sequences(words, "words", vocab, "ids", num_words)
-    ids = features.pad_sequences(ids, "ids", length).select("review_id", "ids")
-    scaled = prepare.min_max_scale(r, ["rating"])
-    return scaled.join(ids, "review_id").select("review_id", "rating", "ids",
-                                                polarity("sentiment").alias("label"))
+    return features.pad_sequences(ids, "ids", length).select("review_id", "rating", "ids", "label")
 
 
 def stored_encoder(spark: SparkSession, root: str) -> WordVectorEncoder:

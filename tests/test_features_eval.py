@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.operators import evaluate, features, prepare, replies
+from reviewlens.plans import feature_jobs
 
 
 def test_vocabulary_and_sequences_example(spark):
@@ -124,3 +125,8 @@ def test_loss_from_logits_equals_loss_from_probabilities_and_is_not_clipped(spar
         assert found == pytest.approx(plain[kind])
     sure = spark.createDataFrame([("a", 0, 800.0)], "kind string, label int, logit double")
     assert evaluate.log_loss_by(sure, "kind", score="logit", from_logits=True).first()["loss"] == 800.0
+
+
+def test_sequence_matrix_needs_no_join(spark, sf0001):
+    plan = feature_jobs.sequence_matrix(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan  # a thousand ids a review would be shuffled or sent to all workers
