@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -66,3 +67,12 @@ def test_calls_of_one_partition_overlap_and_failures_are_recorded(spark):
     assert time.monotonic() - began < 5  # one after another they take ten seconds
     assert all(r["reply"] == f"positive {r['review_id']}" for r in rows if r["review_id"] != 13)
     assert [r["error"] for r in rows if r["reply"] is None] == ["RuntimeError: no answer"]
+
+
+def test_pooling_copies_no_vector_for_each_word():
+    matrix, words, owners = np.ones((100, 384), np.float32), np.arange(50_000) % 100, np.arange(50_000) // 5_000
+    tracemalloc.start()
+    sums = pool_words(matrix, words, owners, 10, at_once=50_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (sums == 5_000).all() and peak < 20e6  # the words' vectors would take 77 MB
