@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.models.scorers import NEGATIVE_WORDS, POSITIVE_WORDS
 from reviewlens.operators.replies import reply_label
-from reviewlens.session import ship_package
+from reviewlens.session import ship_package, storage_path
 from reviewlens.sources.store import append_results, stored_or_empty
 
 
@@ -102,12 +102,13 @@ class WeightChatClient:
 def score_incrementally(prompts: DataFrame, store_path: str,
                         make_client: Callable[[], Callable[[list[dict]], str]],
                         keys: tuple[str, ...] = ("review_id", "chunk_idx"),
-                        batch_size: int = 10_000) -> DataFrame:
+                        batch_size: int = 10_000, most_batches: int = 200) -> DataFrame:
     """Send only the prompts that have no stored answer yet, append the new
     replies to the reply table at ``store_path`` and return the whole table.
 
     Prompts are sent in batches of about ``batch_size``, each stored before the
-    next one starts, so a run that breaks off loses one batch at most.
+    next one starts, so a run that breaks off loses one batch at most.  Very many
+    prompts go in ``most_batches`` larger ones, as each batch is a job of its own.
 
     A prompt counts as answered when a stored row with its keys has a reply;
     failed calls are stored too (with their error) and are sent again on the
@@ -123,13 +124,17 @@ def score_incrementally(prompts: DataFrame, store_path: str,
     # Earlier attempts are joined before any call is made: replies go straight
     # from the calls to the table.
     pending = (prompts.join(answered, list(keys), "left_anti").join(tried, list(keys), "left")
-                      .withColumn("attempt", (F.coalesce("_tries", F.lit(0)) + 1).cast("int")).drop("_tries")
-                      .withColumn("_part", F.xxhash64(*keys))).persist()
-    batches = max(1, -(-pending.count() // batch_size))
-    for part in range(batches):
-        replies = llm_label(pending.where(F.pmod("_part", F.lit(batches)) == part), make_client,
-                            keys=(*keys, "attempt"))
+                      .withColumn("attempt", (F.coalesce("_tries", F.lit(0)) + 1).cast("int")).drop("_tries")).persist()
+    batches = min(most_batches, max(1, -(-pending.count() // batch_size)))
+    # Each batch has a folder of its own, so that no batch goes through the prompts of the others.
+    batch, folder = F.pmod(F.xxhash64(*keys), F.lit(batches)).cast("int"), storage_path(spark, "pending_prompts", unique=True)
+    batched = pending.withColumn("_batch", batch)
+    batched.repartition(batches, "_batch").write.partitionBy("_batch").parquet(folder)
+    pending.unpersist()
+    waiting = spark.read.schema(batched.schema).parquet(folder)
+    for number in range(batches):
+        replies = llm_label(waiting.where(F.col("_batch") == number), make_client, keys=(*keys, "attempt"),
+                            partitions=spark.sparkContext.defaultParallelism)
         append_results(replies.select(*keys, "attempt", F.current_timestamp().alias("requested_at"),
                                       "reply", "error"), store_path)
-    pending.unpersist()
     return spark.read.schema(schema).parquet(store_path)

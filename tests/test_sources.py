@@ -73,6 +73,14 @@ def test_score_incrementally_sends_each_prompt_until_answered(spark):
     assert len(third) == 4
 
 
+def test_very_many_prompts_go_in_a_bounded_number_of_batches(spark):
+    prompts = spark.range(60).selectExpr("id AS review_id", "0 AS chunk_idx", "'system' AS role", "'Review: good.' AS content")
+    path = storage_path(spark, "test_batches", uuid.uuid4().hex)
+    found = score_incrementally(prompts, path, LexiconChatClient, batch_size=2, most_batches=3).toPandas()
+    assert sorted(found.review_id) == list(range(60)) and found.reply.notna().all()
+    assert found.requested_at.nunique() == 3
+
+
 def test_review_files_keep_records_that_are_cut_off(spark, tmp_path):
     # Invented records: the second and the last one have no end tag.
     folder = tmp_path / "books"
