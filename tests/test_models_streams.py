@@ -17,7 +17,7 @@ from reviewlens.functions import clean_letters, join_text, space_tokens
 from reviewlens.models.classifiers import predict
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
-from reviewlens.models.text_models import TfidfSentimentModel
+from reviewlens.models.text_models import TfidfSentimentModel, spread
 from reviewlens.operators import replies
 from reviewlens.plans import model_jobs, scoring_jobs, stream_jobs
 from reviewlens.plans.text_jobs import build_prompts, chunk_text_12500
@@ -201,3 +201,10 @@ def test_tfidf_model_learns_and_comes_back(spark, tmp_path):
     model.save(str(tmp_path / "model"))
     again = TfidfSentimentModel.load(spark, str(tmp_path / "model")).transform(reviews).collect()
     assert {r["review_id"]: r["probability"] for r in again} == pytest.approx(scored)
+
+
+def test_training_rows_are_read_in_parts_of_bounded_size(spark):
+    rows = spark.range(1000).coalesce(1)
+    parts = spread(rows, 1000, at_most=300)
+    assert parts.rdd.getNumPartitions() == 4 and parts.count() == 1000
+    assert spread(rows, 1000, at_most=1000) is rows
