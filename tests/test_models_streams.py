@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reviewlens.functions import clean_letters, join_text, space_tokens
-from reviewlens.models.classifiers import predict
+from reviewlens.models.classifiers import predict, solver_parts
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
 from reviewlens.models.text_models import TfidfSentimentModel, spread
@@ -208,3 +208,8 @@ def test_training_rows_are_read_in_parts_of_bounded_size(spark):
     parts = spread(rows, 1000, at_most=300)
     assert parts.rdd.getNumPartitions() == 4 and parts.count() == 1000
     assert spread(rows, 1000, at_most=1000) is rows
+
+
+def test_parts_of_a_network_fit_follow_the_cores_not_the_files():
+    assert solver_parts(200_000, 771, cores=12) == 12
+    assert solver_parts(10_000_000, 771, cores=12) == 230
