@@ -11,6 +11,7 @@ import uuid
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from reviewlens.functions import clean_letters, join_text, space_tokens
@@ -213,3 +214,11 @@ def test_training_rows_are_read_in_parts_of_bounded_size(spark):
 def test_parts_of_a_network_fit_follow_the_cores_not_the_files():
     assert solver_parts(200_000, 771, cores=12) == 12
     assert solver_parts(10_000_000, 771, cores=12) == 230
+
+
+def test_text_weights_stay_sparse(spark):
+    texts = spark.createDataFrame([(1, "good", "good toy"), (2, None, "bad")], "review_id long, title string, review_text string")
+    known = spark.createDataFrame([("good", 1), ("toy", 1), ("bad", 1)], "term string, df long")
+    found = TfidfSentimentModel.features(texts, known, 2, 1024, "title", "review_text", "review_id").collect()
+    assert all(isinstance(r["_features"], SparseVector) for r in found)
+    assert {r["review_id"]: (r["_features"].size, round(r["_features"].norm(2), 9)) for r in found} == {1: (1024, 1.0), 2: (1024, 1.0)}
