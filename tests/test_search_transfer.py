@@ -9,7 +9,8 @@ import numpy as np
 from reviewlens.models.calibration import Correction, fit_correction
 from reviewlens.models.scorers import WeightScorer
 from reviewlens.models.transfer import group_transfer
-from reviewlens.operators.search import nearest
+from reviewlens.operators import search
+from reviewlens.operators.search import keep_best, nearest
 from reviewlens.plans import feature_jobs, model_jobs
 
 
@@ -32,6 +33,22 @@ def test_nearest_rows_equal_a_full_scan(spark):
     assert nearest(tables[0].limit(0), tables[1]).count() == nearest(tables[0], tables[1].limit(0)).count() == 0
 
 
+def test_only_better_rows_are_ranked_once_results_are_known(monkeypatch):
+    rng = np.random.default_rng(7)
+    asked, rows = (rng.normal(size=(n, 8)).astype(np.float32) for n in (50, 6000))
+    rows[4000:4020] = rows[:20]  # equal rows all count
+    best, ids, ranked = np.full((50, 5), -np.inf, np.float32), np.zeros((50, 5), np.int64), []
+    partition = np.argpartition
+    monkeypatch.setattr(search.np, "argpartition", lambda found, *a, **b: ranked.append(found.shape[1]) or partition(found, *a, **b))
+    for start in range(0, 6000, 1000):
+        keep_best(best, ids, asked, rows[start:start + 1000], np.arange(start, start + 1000))
+    assert ranked == [1005]
+    scores = asked @ rows.T
+    assert np.allclose(np.sort(best, axis=1), np.sort(scores, axis=1)[:, -5:], atol=1e-5)
+    assert np.allclose(np.take_along_axis(scores, ids, axis=1), best, atol=1e-5)
+    assert all(len(set(row)) == 5 for row in ids.tolist())
+
+
 def test_every_message_finds_its_reviews(spark, sf0001):
     found = feature_jobs.search_reviews(spark, sf0001).toPandas()
     vectors = feature_jobs.embed_text(spark, sf0001).select("review_id", "merged_vec").toPandas()
