@@ -59,10 +59,15 @@ def scan_reviews(records: DataFrame, files: str = LABELED_FILE) -> DataFrame:
 
 
 def _last_wins(entries: Column) -> Column:
-    """Keep, for each key, only its last entry (a repeated tag keeps its last value)."""
-    return F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(1))),
-        lambda later: later["k"] == e["k"]) | (i == F.size(entries) - 1))
+    """Keep, for each key, only its last entry (a repeated tag keeps its last value).
+
+    The outer ``transform`` names the entries, or Spark would parse the record again for each of them."""
+    def keep(found: Column) -> Column:
+        return F.filter(found, lambda e, i: ~F.exists(
+            F.slice(found, i + 2, F.greatest(F.size(found) - i - 1, F.lit(1))),
+            lambda later: later["k"] == e["k"]) | (i == F.size(found) - 1))
+
+    return F.transform(F.array(entries), keep)[0]
 
 
 def parse_fields(df: DataFrame, record: str = "record", mode: str = "strip", out: str = "fields") -> DataFrame:

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from reviewlens.plans import ingest_jobs
+from reviewlens.sources.review_tree import parse_fields
 
 ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0", "amp": "&"}
 
@@ -95,3 +96,11 @@ def test_fields_match_html_parse(spark, data_dir, folder, mode):
     fields = dict(zip(got.record_id, got.fields))
     for record_id, record in zip(records.record_id, records.record):
         assert dict(fields[record_id]) == python_fields(record, mode), record_id
+
+
+def test_a_record_is_parsed_once_for_all_its_fields(spark):
+    # A made-up record with a repeated tag.
+    records = spark.createDataFrame([("<review><a>1</a><b>2</b><a>3</a></review>",), (None,)], "record string")
+    parsed = parse_fields(records, "record", "strip", "fields")
+    assert [r["fields"] for r in parsed.select("fields").collect()] == [{"a": "3", "b": "2"}, None]
+    assert parsed._jdf.queryExecution().analyzed().toString().count("regexp_extract_all") == 2
