@@ -18,7 +18,7 @@ from reviewlens.functions import clean_letters, join_text, space_tokens
 from reviewlens.models.classifiers import predict, solver_parts
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
-from reviewlens.models.text_models import TfidfSentimentModel, spread
+from reviewlens.models.text_models import TfidfSentimentModel, count_words, spread
 from reviewlens.operators import replies
 from reviewlens.plans import model_jobs, scoring_jobs, stream_jobs
 from reviewlens.plans.text_jobs import build_prompts, chunk_text_12500
@@ -211,6 +211,13 @@ def test_training_rows_are_read_in_parts_of_bounded_size(spark):
     assert spread(rows, 1000, at_most=1000) is rows
 
 
+def test_long_texts_make_more_parts(spark):
+    texts = spark.range(100).selectExpr("array_repeat('word', 50) AS words").coalesce(1)
+    assert count_words(texts, "words", 1000) == 5000 and count_words(texts, "words", 20) == 2000
+    assert spread(texts, count_words(texts, "words", 20), at_most=500).rdd.getNumPartitions() == 4
+    assert count_words(texts.limit(0), "words", 20) == 0
+
+
 def test_parts_of_a_network_fit_follow_the_cores_not_the_files():
     assert solver_parts(200_000, 771, cores=12) == 12
     assert solver_parts(10_000_000, 771, cores=12) == 230
