@@ -18,7 +18,7 @@ from reviewlens.functions import clean_letters, join_text, space_tokens
 from reviewlens.models.classifiers import predict, solver_parts
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
-from reviewlens.models.text_models import TfidfSentimentModel, count_words, spread
+from reviewlens.models.text_models import SequenceSentimentModel, TfidfSentimentModel, count_words, spread
 from reviewlens.operators import replies
 from reviewlens.plans import model_jobs, scoring_jobs, stream_jobs
 from reviewlens.plans.text_jobs import build_prompts, chunk_text_12500
@@ -229,3 +229,14 @@ def test_text_weights_stay_sparse(spark):
     found = TfidfSentimentModel.features(texts, known, 2, 1024, "title", "review_text", "review_id").collect()
     assert all(isinstance(r["_features"], SparseVector) for r in found)
     assert {r["review_id"]: (r["_features"].size, round(r["_features"].norm(2), 9)) for r in found} == {1: (1024, 1.0), 2: (1024, 1.0)}
+
+
+def test_fit_caches_texts_instead_of_word_lists(spark, monkeypatch):
+    cached = []
+    rows = spark.createDataFrame([(i, "good" if i % 2 else "bad", "a word", i % 2) for i in range(8)],
+                                 "review_id long, title string, review_text string, label int")
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: cached.extend(df.dtypes) or persist(df, *level))
+    lexicon = spark.createDataFrame([("words", "word")], "word string, lemma string")
+    SequenceSentimentModel.fit(rows, lexicon, num_features=64, max_iter=1)
+    assert ("_text", "string") in cached and "array<string>" not in dict(cached).values()
