@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import numpy as np
+import pytest
 
 from reviewlens.models.calibration import Correction, fit_correction
 from reviewlens.models.scorers import WeightScorer
@@ -116,3 +118,17 @@ def test_four_classifiers_share_their_held_out_reviews(spark, sf0001):
     assert list(found["classifier"]) == ["tfidf", "sequence", "merged_embedding", "two_embeddings"]
     assert found["test_rows"].nunique() == found["majority"].nunique() == 1 and found["test_rows"][0] > 0
     assert found["accuracy"].between(0, 1).all() and (found["loss"] > 0).all()
+
+
+def test_four_classifiers_are_fitted_side_by_side(spark, sf0001, monkeypatch):
+    begun = threading.Barrier(4, timeout=60)
+
+    def fit(*rows, **settings):
+        begun.wait()
+        raise InterruptedError("all four have begun")
+
+    for place, name in ((model_jobs.TfidfSentimentModel, "fit"), (model_jobs.SequenceSentimentModel, "fit"),
+                        (model_jobs, "train_dense_classifier")):
+        monkeypatch.setattr(place, name, fit)
+    with pytest.raises(InterruptedError, match="all four"):
+        model_jobs.compare_classifiers(spark, sf0001)
