@@ -31,6 +31,12 @@ def test_pad_sequences(spark):
     assert got == {1: [0, 0, 1, 2], 2: [3, 4, 5, 6], 3: [0, 0, 0, 0]}
 
 
+def test_sequences_are_cut_without_padding(spark):
+    df = spark.createDataFrame([(1, [5, 6]), (2, [1, 2, 3, 4, 5]), (3, [])], "k int, ids array<int>")
+    got = {r["k"]: r["ids"] for r in features.pad_sequences(df, "ids", 4, fill=False).collect()}
+    assert got == {1: [5, 6], 2: [2, 3, 4, 5], 3: []}
+
+
 def test_tfidf_example(spark):
     df = spark.createDataFrame([(1, ["aa", "bb"]), (2, ["aa"]), (3, [])], "review_id int, terms array<string>")
     got = {(r["review_id"], r["term"]): r["weight"] for r in features.tfidf(df, "review_id", "terms").collect()}

@@ -14,11 +14,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from reviewlens.functions import clean_letters, join_text, space_tokens
+from reviewlens.functions import clean_letters, join_text, space_tokens, word_tokens
 from reviewlens.models.classifiers import predict, solver_parts
 from reviewlens.models.language import LexiconChatClient, llm_label
 from reviewlens.models.scorers import LexiconScorer
-from reviewlens.models.text_models import SequenceSentimentModel, TfidfSentimentModel, count_words, spread
+from reviewlens.models.text_models import (
+    SequenceSentimentModel,
+    TfidfSentimentModel,
+    count_words,
+    lemmatized_words,
+    spread,
+    with_numbers,
+)
 from reviewlens.operators import replies
 from reviewlens.plans import model_jobs, scoring_jobs, stream_jobs
 from reviewlens.plans.text_jobs import build_prompts, chunk_text_12500
@@ -240,3 +247,22 @@ def test_fit_caches_texts_instead_of_word_lists(spark, monkeypatch):
     lexicon = spark.createDataFrame([("words", "word")], "word string, lemma string")
     SequenceSentimentModel.fit(rows, lexicon, num_features=64, max_iter=1)
     assert ("_text", "string") in cached and "array<string>" not in dict(cached).values()
+
+
+def test_numbers_are_appended_to_whole_batches_of_vectors(spark, capsys):
+    rows = [(SparseVector(5, [1, 4], [2.0, 1.0]), 0.5, 1.0), (SparseVector(5, [], []), 0.0, 0.0)]
+    df = spark.createDataFrame(rows, ["v", "a", "b"]).coalesce(1)
+    longer = df.select(with_numbers("v", "a", "b").alias("v"))
+    assert [r["v"] for r in longer.collect()] == [
+        SparseVector(7, [1, 4, 5, 6], [2.0, 1.0, 0.5, 1.0]), SparseVector(7, [5, 6], [0.0, 0.0])]
+    longer.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out  # BatchEvalPython would send row by row
+
+
+def test_lemmatized_words_are_those_of_the_cleaned_text(spark):
+    texts = [("It's GREAT!?", "a-b  c\u0130d\n?no 3x"), (None, "\u212aelvin caf\u00e9s!!"), ("", None)]
+    df = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "review_id long, title string, review_text string")
+    lexicon = spark.createDataFrame([("cafs", "caf"), ("great", "good")], "word string, lemma string")
+    got = lemmatized_words(df, lexicon).orderBy("review_id").select("text").collect()
+    cleaned = df.orderBy("review_id").select(word_tokens(clean_letters(join_text("title", "review_text"))).alias("w")).collect()
+    assert [r["text"] for r in got] == [" ".join({"great": "good"}.get(w, w) for w in r["w"]) for r in cleaned]
